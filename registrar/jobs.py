@@ -14,6 +14,10 @@ from registrar.plans import checks, courses, loading, normalise, reports, studen
 from registrar.session import scratch_path
 from registrar.sources import writers
 from registrar.sources.tables import Gradebook, read_table
+from registrar.streaming import jobs as streams
+
+# The feed file inside a table folder, read as a stream source.
+FEED_FILE = "grade_submissions.parquet"
 
 
 def _gb(spark: SparkSession, root: str) -> Gradebook:
@@ -291,3 +295,31 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def regrade_counts_per_course(spark: SparkSession, root: str) -> DataFrame:
     return submissions.regrade_counts_per_course(_feed(spark, root))
+
+
+# The feed read as a stream.
+
+def stream_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a stored grade table and return the table."""
+    merge = streams.GradeMerge(_gb(spark, root), scratch_path(spark, "stream-merge"))
+    merge.run(root, FEED_FILE)
+    return merge.grades()
+
+
+def stream_course_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into the grade table, keeping course averages current."""
+    merge = streams.GradeMerge(
+        _gb(spark, root), scratch_path(spark, "stream-averages"), keep_averages=True
+    )
+    merge.run(root, FEED_FILE)
+    return merge.averages()
+
+
+def stream_daily_submission_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_daily_counts(spark, root, scratch_path(spark, "stream-daily"), FEED_FILE)
+
+
+def stream_course_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_grading_sessions(
+        spark, root, scratch_path(spark, "stream-sessions"), FEED_FILE
+    )
