@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.plans import checks, courses, loading, normalise, reports, students, submissions
+from registrar.plans import (
+    checks, courses, loading, models, normalise, reports, students, submissions,
+)
 from registrar.session import scratch_path
 from registrar.sources import writers
 from registrar.sources.tables import Gradebook, read_table
@@ -323,3 +325,29 @@ def stream_course_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_grading_sessions(
         spark, root, scratch_path(spark, "stream-sessions"), FEED_FILE
     )
+
+
+# Sketches and models.
+
+def enrolment_count_approx_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return models.enrolment_count_approx_by_group(_gb(spark, root))
+
+
+def similar_students_by_courses(spark: SparkSession, root: str) -> DataFrame:
+    return models.similar_students_by_courses(_gb(spark, root))
+
+
+def ability_difficulty_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.ability_difficulty_scores(_gb(spark, root))
+
+
+def predict_course_grade(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_course_grade(_gb(spark, root))
+
+
+def course_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.course_recommendations(_gb(spark, root))
+
+
+def student_clusters_by_grades(spark: SparkSession, root: str) -> DataFrame:
+    return models.student_clusters_by_grades(_gb(spark, root))
