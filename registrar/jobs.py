@@ -117,6 +117,10 @@ def course_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return checks.course_name_clusters(_gb(spark, root))
 
 
+def grade_letter_counts(spark: SparkSession, root: str) -> DataFrame:
+    return checks.grade_letter_counts(_gb(spark, root))
+
+
 def distinct_course_grades(spark: SparkSession, root: str) -> DataFrame:
     return checks.distinct_course_grades(_gb(spark, root))
 

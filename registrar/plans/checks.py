@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.arrays import enrolment_rows, member_rows
-from registrar.functions.text import normal_name
+from registrar.functions.text import letter_form, normal_name
 from registrar.operators import integrity
 from registrar.sources import schemas
 from registrar.sources.tables import Gradebook
@@ -142,6 +142,14 @@ def course_name_clusters(gb: Gradebook) -> DataFrame:
     )
 
 
+def grade_letter_counts(gb: Gradebook) -> DataFrame:
+    """How the hand-entered letters are spelled: rows per trimmed,
+    upper-cased grade_str (NULL is its own row)."""
+    return gb.course_grades.groupBy(letter_form("grade_str").alias("letter")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def distinct_course_grades(gb: Gradebook) -> DataFrame:
     """course_grades without exact repeated rows (nulls equal to nulls)."""
     return gb.course_grades.distinct()
@@ -297,6 +305,11 @@ WHERE g.grade IS NOT NULL
   AND (COALESCE(g.grade < c.min_grade, FALSE) OR COALESCE(g.grade > c.max_grade, FALSE))
 """
 
+GRADE_LETTER_COUNTS_SQL = """
+SELECT upper(regexp_replace(grade_str, '^\\s+|\\s+$', '', 'g')) AS letter, COUNT(*) AS n
+FROM course_grades GROUP BY 1
+"""
+
 DISTINCT_COURSE_GRADES_SQL = """
 SELECT DISTINCT student_id, course_id, grade, grade_str FROM course_grades
 """
