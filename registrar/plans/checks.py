@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.arrays import enrolment_rows, member_rows
-from registrar.functions.text import letter_form, normal_name
+from registrar.functions.text import letter_form, normal_name, trimmed_length
 from registrar.operators import integrity
 from registrar.sources import schemas
 from registrar.sources.tables import Gradebook
@@ -199,18 +199,33 @@ def rule_violation_counts(gb: Gradebook) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
             F.lit(",".join(cols)).alias("column_name"), "violations",
         ))
-    for table, column in schemas.REQUIRED_COLUMNS:
-        frames.append(_count_rows(integrity.null_violations(gb.table(table), column),
-                                  table, "not_null", column))
-    for table, column, limit in schemas.MAX_LENGTHS:
-        frames.append(_count_rows(integrity.length_violations(gb.table(table), column, limit),
-                                  table, "max_length", column))
+    frames.extend(_column_rule_counts(gb))
     for child, column, parent, key in schemas.FOREIGN_KEYS:
         offending = integrity.foreign_key_violations(gb.table(child), column, gb.table(parent), key)
         frames.append(_count_rows(offending, child, "foreign_key", column))
     return _union(frames).withColumn("violations", F.col("violations").cast("bigint"))
 
 
+def _column_rule_counts(gb: Gradebook) -> list[DataFrame]:
+    """NOT NULL and length rules need no shuffle: all rules of one table are
+    counted in a single pass over its pruned columns, then unpivoted."""
+    frames = []
+    for table in schemas.GRADEBOOK_TABLES:
+        rules = [("not_null", c, F.col(c).isNull())
+                 for t, c in schemas.REQUIRED_COLUMNS if t == table]
+        rules += [("max_length", c, trimmed_length(c) > limit)
+                  for t, c, limit in schemas.MAX_LENGTHS if t == table]
+        if not rules:
+            continue
+        counts = gb.table(table).agg(
+            *[F.count_if(cond).alias(f"{rule}:{col}") for rule, col, cond in rules]
+        )
+        pairs = ", ".join(f"'{rule}', '{col}', `{rule}:{col}`" for rule, col, _ in rules)
+        frames.append(counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, column_name, violations)")
+                      .select(F.lit(table).alias("table_name"), "rule", "column_name", "violations"))
+    return frames
+
+
 def _count_rows(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
