@@ -1,12 +1,13 @@
 """Sessions: maximal runs of events with small gaps, per key.
 
 A window over all events of a key puts a key's whole history in one task.
-Here events are cut into (key, time slice) cells.  Inside a cell, the
-previous event comes from a window over the cell; for the first event of a
-cell it is the last event of the key's nearest earlier non-empty cell,
-taken from a small per-cell summary.  Session numbers are likewise a
-within-cell running count plus the starts of earlier cells.  A key with a
-third of all events is thus spread over many cells and tasks.
+Here events are range-partitioned on (key, time, tiebreak) so that a key
+holding many events spans several partitions (``operators.ordered``).
+Within each (key, partition) run, a window finds the session starts among
+all but the run's first event; a one-row-per-run summary then decides
+whether each run's first event starts a session (its gap to the previous
+run's last event) and gives each run its offset in the key's session
+count.  Session numbers are offset + the run's own starts so far.
 """
 
 from __future__ import annotations
@@ -14,55 +15,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.operators.ordered import pin_ranges
+
 _MICROS = 1_000_000
 
 
 def sessions(
-    events: DataFrame,
-    key: str,
-    ts: str,
-    max_gap_seconds: int,
-    slice_seconds: int = 3600,
+    events: DataFrame, key: str, ts: str, max_gap_seconds: int, tiebreak: str
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, n_entries.
 
     An event continues the session of the event before it (in time order,
-    per key) when it is at most ``max_gap_seconds`` later.
+    per key) when it is at most ``max_gap_seconds`` later.  ``tiebreak``
+    makes the order total, so the split of tied events is repeatable.
     """
-    us = F.unix_micros(F.col(ts))
-    rows = events.select(key, ts).withColumn("__us", us).withColumn(
-        "__cell", F.floor(F.col("__us") / F.lit(slice_seconds * _MICROS))
-    )
-    cell_w = Window.partitionBy(key, "__cell").orderBy("__us")
-    rows = rows.withColumn("__prev", F.lag("__us").over(cell_w))
-
-    cells = rows.groupBy(key, "__cell").agg(F.max("__us").alias("__last"))
-    key_w = Window.partitionBy(key).orderBy("__cell")
-    cells = cells.withColumn("__before", F.lag("__last").over(key_w))
-
     gap = F.lit(max_gap_seconds * _MICROS)
-    flagged = rows.join(cells.select(key, "__cell", "__before"), [key, "__cell"]).withColumn(
-        "__start",
-        F.when(
-            F.coalesce(F.col("__prev"), F.col("__before")).isNull()
-            | (F.col("__us") - F.coalesce(F.col("__prev"), F.col("__before")) > gap),
-            1,
-        ).otherwise(0),
+    rows = events.select(key, ts, tiebreak).withColumn("__us", F.unix_micros(F.col(ts)))
+    ranged = pin_ranges(rows, [key], ["__us", tiebreak])
+    run = Window.partitionBy(key, "__pid").orderBy("__us", tiebreak)
+    local = ranged.withColumn("__prev", F.lag("__us").over(run)).withColumn(
+        "__inner", F.when(F.col("__us") - F.col("__prev") > gap, 1).otherwise(0)
+    ).withColumn(
+        "__seen", F.sum("__inner").over(run.rowsBetween(Window.unboundedPreceding, 0))
     )
-    # A range frame counts every event at the same instant together, so
-    # tied events share a session number whatever their order.
-    running = Window.partitionBy(key, "__cell").orderBy("__us").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
+    runs = local.groupBy(key, "__pid").agg(
+        F.min("__us").alias("__first"), F.max("__us").alias("__last"),
+        F.sum("__inner").alias("__inner_total"),
     )
-    flagged = flagged.withColumn("__local", F.sum("__start").over(running))
-
-    starts = flagged.groupBy(key, "__cell").agg(F.sum("__start").alias("__n"))
-    earlier = Window.partitionBy(key).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.select(
-        key, "__cell", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
+    by_key = Window.partitionBy(key).orderBy("__pid")
+    before = F.lag("__last").over(by_key)
+    runs = runs.withColumn(
+        "__opens", F.when(before.isNull() | (F.col("__first") - before > gap), 1).otherwise(0)
+    ).withColumn("__total", F.col("__inner_total") + F.col("__opens"))
+    runs = runs.select(
+        key, "__pid", "__opens",
+        F.coalesce(
+            F.sum("__total").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
     )
-    numbered = flagged.join(offsets, [key, "__cell"]).withColumn(
-        "__session", F.col("__offset") + F.col("__local")
+    numbered = local.join(runs, [key, "__pid"]).withColumn(
+        "__session", F.col("__offset") + F.col("__opens") + F.col("__seen")
     )
     return numbered.groupBy(key, "__session").agg(
         F.min(ts).alias("session_start"),

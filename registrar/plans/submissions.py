@@ -12,9 +12,10 @@ large share of the feed is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registrar.operators.ordered import position_and_previous
 from registrar.sources.tables import Gradebook
 
 DAY_MICROS = 86_400_000_000
@@ -97,16 +98,17 @@ def upsert_grade_submissions(feed: DataFrame, gb: Gradebook) -> DataFrame:
 def grade_change_history(feed: DataFrame) -> DataFrame:
     """Every entry of a (student, course) in time order beside the one before.
 
-    The window is per (student, course), a handful of entries each.
+    Positions and previous values come from ``position_and_previous``, so a
+    pair with a very long history is spread over several tasks.
     """
     entries = unique_entries(feed).where(F.col("course_id").isNotNull())
-    w = Window.partitionBy("student_id", "course_id").orderBy("submitted_at", "submission_id")
-    return entries.select(
-        "submission_id", "student_id", "course_id",
-        F.row_number().over(w).alias("seq"),
-        "action", "grade",
-        F.lag("action").over(w).alias("previous_action"),
-        F.lag("grade").over(w).alias("previous_grade"),
+    ordered = position_and_previous(
+        entries, ["student_id", "course_id"], ["submitted_at", "submission_id"],
+        ["action", "grade"],
+    )
+    return ordered.select(
+        "submission_id", "student_id", "course_id", "seq", "action", "grade",
+        "previous_action", "previous_grade",
     )
 
 
