@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.arrays import enrolment_rows
 from registrar.operators.peers import beats_all_peers, group_members
+from registrar.session import checkpoint_root
 from registrar.sources.tables import Gradebook
 
 REPORT_LIMIT = 10
@@ -164,7 +165,10 @@ def grades_above_all_peers(gb: Gradebook) -> DataFrame:
         F.col("id").alias("student_id"), "group_id", "first_name", "last_name"
     )
     candidates = results.join(people, "student_id")
-    members = group_members(gb.students, gb.course_grades)
+    # One row per graded student, read four times by the peer comparison:
+    # materialised once in the checkpoint folder instead of recomputed.
+    checkpoint_root(gb.students.sparkSession)
+    members = group_members(gb.students, gb.course_grades).checkpoint(eager=True)
     kept = beats_all_peers(candidates, members, "v")
     return kept.orderBy(
         F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")
