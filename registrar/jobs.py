@@ -230,6 +230,10 @@ def group_course_average(spark: SparkSession, root: str) -> DataFrame:
     return courses.group_course_average(_gb(spark, root))
 
 
+def course_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    return courses.course_pass_rates(_gb(spark, root))
+
+
 # Student figures.
 
 def student_overall_average(spark: SparkSession, root: str) -> DataFrame:
@@ -279,6 +283,10 @@ def upsert_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/course_grades")
 
 
+def group_grade_trend(spark: SparkSession, root: str) -> DataFrame:
+    return submissions.group_grade_trend(_feed(spark, root), _gb(spark, root))
+
+
 def grade_change_history(spark: SparkSession, root: str) -> DataFrame:
     return submissions.grade_change_history(_feed(spark, root))
 

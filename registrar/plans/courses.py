@@ -224,6 +224,44 @@ def group_course_average(gb: Gradebook) -> DataFrame:
     )
 
 
+def course_pass_rates(gb: Gradebook) -> DataFrame:
+    """Share of each course's non-null grades at or above its min_grade.
+
+    Grades are first counted per (course, grade), a small table even for a
+    course holding many grades, then compared with the course's pass mark.
+    Courses without a declared min_grade get a NULL rate.
+    """
+    counts = (
+        gb.course_grades.where(F.col("grade").isNotNull() & F.col("course_id").isNotNull())
+        .groupBy("course_id", "grade")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    marks = gb.courses.select(
+        F.col("id").alias("course_id"), "name", "is_exam", F.col("min_grade").alias("pass_mark")
+    )
+    passed = F.when(F.col("pass_mark").isNotNull(), F.when(F.col("grade") >= F.col("pass_mark"), F.col("n")).otherwise(0))
+    per_course = counts.join(marks, "course_id").groupBy("course_id", "name", "is_exam", "pass_mark").agg(
+        F.sum("n").alias("n_grades"), F.sum(passed).alias("n_passed")
+    )
+    return per_course.select(
+        "course_id", "name", "is_exam", "pass_mark",
+        F.col("n_grades").cast("bigint").alias("n_grades"),
+        F.col("n_passed").cast("bigint").alias("n_passed"),
+        (F.col("n_passed") / F.col("n_grades")).cast("double").alias("pass_rate"),
+    )
+
+
+COURSE_PASS_RATES_SQL = """
+SELECT c.id AS course_id, c.name, c.is_exam, c.min_grade AS pass_mark,
+       COUNT(g.grade) AS n_grades,
+       CASE WHEN c.min_grade IS NULL THEN NULL ELSE COUNT(*) FILTER (WHERE g.grade >= c.min_grade) END AS n_passed,
+       CASE WHEN c.min_grade IS NULL THEN NULL
+            ELSE (COUNT(*) FILTER (WHERE g.grade >= c.min_grade))::DOUBLE / COUNT(g.grade) END AS pass_rate
+FROM course_grades g JOIN courses c ON c.id = g.course_id
+WHERE g.grade IS NOT NULL
+GROUP BY c.id, c.name, c.is_exam, c.min_grade
+"""
+
 COURSE_GRADE_SUMMARY_SQL = """
 SELECT c.id AS course_id, c.name, COUNT(*) AS n_rows, COUNT(g.grade) AS n_grades,
        MIN(g.grade) AS min_grade, MAX(g.grade) AS max_grade, AVG(g.grade)::DOUBLE AS avg_grade,

@@ -168,8 +168,54 @@ def regrade_counts_per_course(feed: DataFrame) -> DataFrame:
     )
 
 
+def week_start(col: str) -> Column:
+    """Monday of the UTC week holding the timestamp (day 0, 1970-01-01, was
+    a Thursday)."""
+    day = F.floor(F.unix_micros(col) / F.lit(DAY_MICROS))
+    return F.date_from_unix_date((F.floor((day + 3) / 7) * 7 - 3).cast("int"))
+
+
+def group_grade_trend(feed: DataFrame, gb: Gradebook) -> DataFrame:
+    """Weekly figures of valid 'set' entries per study group of the student.
+
+    Entries are counted once per submission_id; the group is the student's
+    group_id, which must name an existing group.  One row per (group, UTC
+    week of submitted_at) with entries, their mean grade over non-null
+    grades, and the number of distinct students.
+    """
+    sets = valid_entries(feed, gb).where(F.col("action") == "set")
+    members = gb.students.join(
+        gb.study_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi"
+    ).select(F.col("id").alias("student_id"), "group_id")
+    return (
+        sets.join(members, "student_id")
+        .groupBy("group_id", week_start("submitted_at").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_entries"),
+            F.avg("grade").alias("avg_grade"),
+            F.count_distinct("student_id").alias("n_students"),
+        )
+    )
+
+
 _UNIQUE = "(SELECT DISTINCT ON (submission_id) * FROM grade_submissions)"
 
+GROUP_GRADE_TREND_SQL = f"""
+WITH v AS (
+    SELECT * FROM {_UNIQUE} e
+    WHERE e.course_id IS NOT NULL AND e.action = 'set'
+      AND e.student_id IN (SELECT id FROM students)
+      AND e.course_id IN (SELECT id FROM courses)
+)
+SELECT s.group_id,
+       CAST(date_trunc('week', timezone('UTC', v.submitted_at)) AS DATE) AS week_start,
+       COUNT(*) AS n_entries, AVG(v.grade)::DOUBLE AS avg_grade,
+       COUNT(DISTINCT v.student_id) AS n_students
+FROM v JOIN students s ON s.id = v.student_id
+JOIN study_groups sg ON sg.id = s.group_id
+GROUP BY 1, 2
+"""
+
 QUARANTINE_GRADE_SUBMISSIONS_SQL = f"""
 SELECT e.submission_id, e.student_id, e.course_id,
        CASE WHEN e.course_id IS NULL THEN 'null_course'
