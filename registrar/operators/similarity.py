@@ -1,8 +1,8 @@
 """Near-duplicate sets by MinHash with banded locality-sensitive hashing.
 
 Comparing every pair of students is quadratic.  Each distinct set gets
-``bands * rows`` MinHash values (the minimum of a seeded 64-bit hash over
-its elements, computed inside the row).  Two sets become candidates when
+``bands * rows`` MinHash values (the element with the minimum seeded
+64-bit hash, computed inside the row).  Two sets become candidates when
 all ``rows`` values of some band agree, which happens with probability
 1 - (1 - J^rows)^bands for Jaccard similarity J; candidates are then
 checked exactly.  Identical sets are collapsed before hashing, so a set
@@ -26,17 +26,27 @@ def jaccard(a: str, b: str) -> F.Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
+def _seeded_min(seed: int):
+    return lambda x: F.struct(F.xxhash64(x, F.lit(seed)).alias("h"), x.alias("e"))
 
 
 def _band_keys(set_col: str, bands: int, rows: int) -> F.Column:
-    minhashes = [
-        F.array_min(F.transform(set_col, _seeded_hash(i))) for i in range(bands * rows)
-    ]
-    keys = [
-        F.xxhash64(F.lit(b), *minhashes[b * rows:(b + 1) * rows]) for b in range(bands)
+    """One key per band from the elements holding each band's minima.
+
+    A band whose minima all come from one element says only that the set
+    holds that element; with a very common element (one course taken by
+    most students) such bands would gather a large share of all sets in
+    one bucket.  Those bands get no key; a similar pair still meets in
+    its other bands.
+    """
+    minima = [
+        F.array_min(F.transform(set_col, _seeded_min(i)))["e"] for i in range(bands * rows)
     ]
+    keys = []
+    for b in range(bands):
+        elements = minima[b * rows:(b + 1) * rows]
+        informative = F.size(F.array_distinct(F.array(*elements))) > 1
+        keys.append(F.when(informative, F.xxhash64(F.lit(b), *elements)))
     return F.array(*keys)
 
 
@@ -46,7 +56,7 @@ def similar_set_pairs(
     """Pairs (set_a < set_b) of distinct sets with Jaccard >= threshold."""
     keyed = sets.select(set_col).distinct().select(
         set_col, F.posexplode(_band_keys(set_col, bands, rows)).alias("band", "key")
-    )
+    ).where(F.col("key").isNotNull())
     left = keyed.select(F.col(set_col).alias("set_a"), "band", "key")
     right = keyed.select(F.col(set_col).alias("set_b"), "band", "key")
     candidates = (

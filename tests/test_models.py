@@ -99,6 +99,19 @@ def test_similar_members_on_made_up_sets(spark):
         1 for j in expected.values() if j >= 0.8)
 
 
+def test_common_element_does_not_gather_sets(spark):
+    from registrar.operators.similarity import BANDS, ROWS_PER_BAND, _band_keys
+
+    # Made-up sets for the test: every set holds course 1 plus two rare courses.
+    data = [(i, [1, 100000 + 2 * i, 100001 + 2 * i]) for i in range(20000)]
+    df = spark.createDataFrame(data, "id long, s array<long>")
+    keys = df.select(F.posexplode(_band_keys("s", BANDS, ROWS_PER_BAND)).alias("b", "k")).where(
+        F.col("k").isNotNull())
+    largest = keys.groupBy("b", "k").count().agg(F.max("count")).first()[0]
+    assert largest <= 3
+    assert rows(similar_members(df, "id", "s", 0.7)) == []
+
+
 def test_additive_fit_matches_exact_solution(spark, data_root):
     gb = Gradebook.read(spark, f"{data_root}/sf0.001")
     data = rows(models.fit_rows(gb))
