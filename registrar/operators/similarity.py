@@ -2,7 +2,7 @@
 
 Comparing every pair of students is quadratic.  Each distinct set gets
 ``bands * rows`` MinHash values (the element with the minimum seeded
-64-bit hash, computed inside the row).  Two sets become candidates when
+64-bit hash; ``functions.minhash``).  Two sets become candidates when
 all ``rows`` values of some band agree, which happens with probability
 1 - (1 - J^rows)^bands for Jaccard similarity J; candidates are then
 checked exactly.  Identical sets are collapsed before hashing, so a set
@@ -15,48 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 24 bands of 6 MinHash values: a pair with J = 0.8 is missed with
-# probability (1 - 0.8^6)^24, about 6e-4; one with J = 0.3 becomes a
-# candidate with probability about 0.017.
-BANDS = 24
-ROWS_PER_BAND = 6
+from registrar.functions.minhash import band_keys
+from registrar.session import checkpoint_root
 
 
 def jaccard(a: str, b: str) -> F.Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-def _seeded_min(seed: int):
-    return lambda x: F.struct(F.xxhash64(x, F.lit(seed)).alias("h"), x.alias("e"))
-
-
-def _band_keys(set_col: str, bands: int, rows: int) -> F.Column:
-    """One key per band from the elements holding each band's minima.
-
-    A band whose minima all come from one element says only that the set
-    holds that element; with a very common element (one course taken by
-    most students) such bands would gather a large share of all sets in
-    one bucket.  Those bands get no key; a similar pair still meets in
-    its other bands.
-    """
-    minima = [
-        F.array_min(F.transform(set_col, _seeded_min(i)))["e"] for i in range(bands * rows)
-    ]
-    keys = []
-    for b in range(bands):
-        elements = minima[b * rows:(b + 1) * rows]
-        informative = F.size(F.array_distinct(F.array(*elements))) > 1
-        keys.append(F.when(informative, F.xxhash64(F.lit(b), *elements)))
-    return F.array(*keys)
-
-
 def similar_set_pairs(
-    sets: DataFrame, set_col: str, threshold: float, bands: int = BANDS, rows: int = ROWS_PER_BAND
+    sets: DataFrame, set_col: str, threshold: float
 ) -> DataFrame:
     """Pairs (set_a < set_b) of distinct sets with Jaccard >= threshold."""
-    keyed = sets.select(set_col).distinct().select(
-        set_col, F.posexplode(_band_keys(set_col, bands, rows)).alias("band", "key")
-    ).where(F.col("key").isNotNull())
+    spark = sets.sparkSession
+    checkpoint_root(spark)
+    # Hashing is the CPU-heavy step: spread the distinct sets over at least
+    # as many tasks as there are cores.  The keys are read by both sides of
+    # the bucket join, so they are written once.
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    keyed = (
+        sets.select(set_col).distinct().repartition(width)
+        .select(set_col, F.posexplode(band_keys(F.col(set_col))).alias("band", "key"))
+        .where(F.col("key").isNotNull())
+        .checkpoint(eager=True)
+    )
     left = keyed.select(F.col(set_col).alias("set_a"), "band", "key")
     right = keyed.select(F.col(set_col).alias("set_b"), "band", "key")
     candidates = (
@@ -71,8 +54,7 @@ def similar_set_pairs(
 
 
 def similar_members(
-    members: DataFrame, id_col: str, set_col: str, threshold: float,
-    bands: int = BANDS, rows: int = ROWS_PER_BAND,
+    members: DataFrame, id_col: str, set_col: str, threshold: float
 ) -> DataFrame:
     """Pairs (a < b) of members whose sets have Jaccard >= threshold.
 
@@ -80,7 +62,7 @@ def similar_members(
     distinct values.  Members sharing an identical set are all similar
     (J = 1); the rest come from the candidate pairs of distinct sets.
     """
-    set_pairs = similar_set_pairs(members, set_col, threshold, bands, rows)
+    set_pairs = similar_set_pairs(members, set_col, threshold)
     a = members.select(F.col(id_col).alias("m_a"), F.col(set_col).alias("set_a"))
     b = members.select(F.col(id_col).alias("m_b"), F.col(set_col).alias("set_b"))
     across = set_pairs.join(a, "set_a").join(b, "set_b").select(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from registrar.functions.minhash import band_keys_of
 from registrar.operators.fitting import fit_additive
 from registrar.operators.similarity import similar_members
 from registrar.plans import courses, models
@@ -100,18 +102,27 @@ def test_similar_members_on_made_up_sets(spark):
 
 
 def test_common_element_does_not_gather_sets(spark):
-    from registrar.operators.similarity import BANDS, ROWS_PER_BAND, _band_keys
-
     # Made-up sets for the test: every set holds course 1 plus two rare courses.
     data = [(i, [1, 100000 + 2 * i, 100001 + 2 * i]) for i in range(20000)]
+    buckets = Counter(
+        (b, k) for keys in band_keys_of([s for _, s in data]) for b, k in enumerate(keys)
+        if k is not None
+    )
+    assert max(buckets.values()) <= 3
     df = spark.createDataFrame(data, "id long, s array<long>")
-    keys = df.select(F.posexplode(_band_keys("s", BANDS, ROWS_PER_BAND)).alias("b", "k")).where(
-        F.col("k").isNotNull())
-    largest = keys.groupBy("b", "k").count().agg(F.max("count")).first()[0]
-    assert largest <= 3
     assert rows(similar_members(df, "id", "s", 0.7)) == []
 
 
+def test_band_keys_follow_jaccard():
+    base = list(range(1, 41))
+    near = base[:-4] + [101, 102, 103, 104]          # J = 36/44
+    far = base[:10] + list(range(201, 231))          # J = 10/70
+    keys = band_keys_of([base, near, far, base[::-1]])
+    assert keys[0] == keys[3]                        # order does not matter
+    assert any(a == b for a, b in zip(keys[0], keys[1]))
+    assert not any(a == b for a, b in zip(keys[0], keys[2]))
+
+
 def test_additive_fit_matches_exact_solution(spark, data_root):
     gb = Gradebook.read(spark, f"{data_root}/sf0.001")
     data = rows(models.fit_rows(gb))
