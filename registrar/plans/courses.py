@@ -154,15 +154,18 @@ def courses_without_enrolments(gb: Gradebook) -> DataFrame:
 
 
 def course_co_enrolment_pairs(gb: Gradebook) -> DataFrame:
-    """Students enrolled in both courses of every co-occurring pair.
+    """Students enrolled in both courses of every co-occurring pair."""
+    return co_enrolment_counts(valid_enrolments(gb.students, gb.courses))
 
-    Each student's set (distinct known courses) is sorted and its pairs are
-    generated inside the row with array functions, so pairs are only ever
-    formed within one student's own list; the counts then combine map-side.
+
+def co_enrolment_counts(enrolled: DataFrame) -> DataFrame:
+    """Pair counts from distinct (student_id, course_id) enrolments.
+
+    Each student's courses are sorted and paired inside the row with array
+    functions, so pairs are only ever formed within one student's own
+    list; the counts then combine map-side.
     """
-    sets = valid_enrolments(gb.students, gb.courses).groupBy("student_id").agg(
-        F.sort_array(F.collect_list("course_id")).alias("s")
-    )
+    sets = enrolled.groupBy("student_id").agg(F.sort_array(F.collect_list("course_id")).alias("s"))
     pairs = F.flatten(
         F.transform(
             "s",
