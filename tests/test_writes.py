@@ -12,9 +12,9 @@ from registrar import jobs
 from registrar.operators.keys import dense_ids
 from registrar.plans import checks, loading, normalise, reports, students
 from registrar.sources import writers
-from registrar.sources.tables import Gradebook, read_table, values_source
+from registrar.sources.tables import Gradebook, values_source
 from tests.conftest import assert_same_bag, duck_rows
-from tests.seed import COURSES, GRADES, GROUPS, STUDENTS, seed_gradebook
+from tests.seed import COURSES, GRADES, STUDENTS, seed_gradebook
 
 
 def rows(df):
