@@ -151,6 +151,10 @@ def append_student_intake(spark: SparkSession, root: str) -> DataFrame:
     return outcome.accepted
 
 
+def intake_unknown_courses(spark: SparkSession, root: str) -> DataFrame:
+    return loading.intake_unknown_courses(read_table(spark, root, "student_intake"), _gb(spark, root))
+
+
 def normalise_enrolments(spark: SparkSession, root: str) -> DataFrame:
     """Build the enrolment link table, check it, and store the normalised
     gradebook if every rule passes."""
@@ -291,6 +295,10 @@ def grade_change_history(spark: SparkSession, root: str) -> DataFrame:
     return submissions.grade_change_history(_feed(spark, root))
 
 
+def course_grade_drift(spark: SparkSession, root: str) -> DataFrame:
+    return submissions.course_grade_drift(_feed(spark, root))
+
+
 def late_submissions(spark: SparkSession, root: str) -> DataFrame:
     return submissions.late_submissions(_feed(spark, root))
 

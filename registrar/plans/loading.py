@@ -106,6 +106,28 @@ def accept_intake(intake: DataFrame, students: DataFrame, groups: DataFrame) ->
     return IntakeOutcome(accepted, rejected)
 
 
+def accepted_lines(intake: DataFrame, groups: DataFrame) -> DataFrame:
+    """Intake lines of batches in which every line passes its checks."""
+    bad_batches = _line_failures(intake, groups).select("batch_id").distinct()
+    return intake.join(bad_batches, "batch_id", "left_anti")
+
+
+def intake_unknown_courses(intake: DataFrame, gb: Gradebook) -> DataFrame:
+    """Requested course ids of accepted intake lines that name no course.
+
+    Intake checks names and groups but not course arrays, so these ids
+    would enter the students' arrays and later fail normalisation.  One
+    row per (line, position) of a non-null unknown id.
+    """
+    elements = accepted_lines(intake, gb.study_groups).select(
+        "intake_id", "batch_id", F.posexplode("courses_ids").alias("pos0", "course_id")
+    ).where(F.col("course_id").isNotNull())
+    known = gb.courses.select(F.col("id").alias("course_id"))
+    return elements.join(known, "course_id", "left_anti").select(
+        "intake_id", "batch_id", (F.col("pos0") + 1).cast("int").alias("position"), "course_id"
+    )
+
+
 def append_student_intake(
     intake: DataFrame, gb: Gradebook, students_store: str, rejections_path: str
 ) -> IntakeOutcome:
@@ -121,6 +143,22 @@ def append_student_intake(
 
 
 
+INTAKE_UNKNOWN_COURSES_SQL = """
+WITH bad AS (
+    SELECT DISTINCT i.batch_id FROM student_intake i
+    WHERE i.first_name IS NULL OR i.last_name IS NULL
+       OR length(rtrim(i.first_name, ' ')) > 50 OR length(rtrim(i.last_name, ' ')) > 50
+       OR (i.group_id IS NOT NULL AND i.group_id NOT IN (SELECT id FROM study_groups WHERE id IS NOT NULL))
+), e AS (
+    SELECT intake_id, batch_id, UNNEST(courses_ids) AS course_id,
+           generate_subscripts(courses_ids, 1) AS position
+    FROM student_intake WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+)
+SELECT intake_id, batch_id, position::INTEGER AS position, course_id
+FROM e
+WHERE course_id IS NOT NULL AND course_id NOT IN (SELECT id FROM courses WHERE id IS NOT NULL)
+"""
+
 APPEND_STUDENT_INTAKE_SQL = """
 WITH bad AS (
     SELECT DISTINCT i.batch_id FROM student_intake i

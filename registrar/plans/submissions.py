@@ -112,6 +112,27 @@ def grade_change_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def course_grade_drift(feed: DataFrame) -> DataFrame:
+    """How corrections move grades, per course.
+
+    From the change history, a correction is a 'set' entry whose previous
+    entry for the same (student, course) was also a 'set', both with
+    non-null grades.  One row per course with corrections: their count,
+    the mean and mean absolute change, and how many raised the grade.
+    """
+    history = grade_change_history(feed)
+    corrections = history.where(
+        (F.col("action") == "set") & (F.col("previous_action") == "set")
+        & F.col("grade").isNotNull() & F.col("previous_grade").isNotNull()
+    ).withColumn("change", F.col("grade") - F.col("previous_grade"))
+    return corrections.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("n_corrections"),
+        F.avg("change").alias("avg_change"),
+        F.avg(F.abs("change")).alias("avg_abs_change"),
+        F.count_if(F.col("change") > 0).alias("n_raised"),
+    )
+
+
 def late_submissions(feed: DataFrame) -> DataFrame:
     """Entries that reached the feed more than a day after entry."""
     entries = unique_entries(feed).withColumn("__d", delay_micros())
@@ -254,6 +275,21 @@ FROM {_UNIQUE} e WHERE course_id IS NOT NULL
 WINDOW w AS (PARTITION BY student_id, course_id ORDER BY submitted_at, submission_id)
 """
 
+COURSE_GRADE_DRIFT_SQL = f"""
+WITH h AS (
+    SELECT course_id, action, grade,
+           LAG(action) OVER w AS previous_action, LAG(grade) OVER w AS previous_grade
+    FROM {_UNIQUE} e WHERE course_id IS NOT NULL
+    WINDOW w AS (PARTITION BY student_id, course_id ORDER BY submitted_at, submission_id)
+)
+SELECT course_id, COUNT(*) AS n_corrections, AVG(grade - previous_grade)::DOUBLE AS avg_change,
+       AVG(abs(grade - previous_grade))::DOUBLE AS avg_abs_change,
+       COUNT(*) FILTER (WHERE grade > previous_grade) AS n_raised
+FROM h
+WHERE action = 'set' AND previous_action = 'set' AND grade IS NOT NULL AND previous_grade IS NOT NULL
+GROUP BY course_id
+"""
+
 LATE_SUBMISSIONS_SQL = f"""
 SELECT submission_id, student_id, course_id, channel,
        (epoch_us(received_at) - epoch_us(submitted_at)) / 3600000000.0 AS delay_hours
