@@ -30,7 +30,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "grade_submissions")
 
 
-# The original script's reports.
+# The seven standard gradebook reports.
 
 def student_grades(spark: SparkSession, root: str) -> DataFrame:
     return reports.student_grades(_gb(spark, root))

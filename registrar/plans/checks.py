@@ -233,7 +233,7 @@ def _count_rows(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the same tables.
+# SQL stating each check's result, for DuckDB over the same tables.
 
 GRADE_KEY_VIOLATIONS_SQL = """
 SELECT student_id, course_id, COUNT(*) AS n

@@ -1,6 +1,6 @@
 """Normalising the course arrays into link tables.
 
-The original schema keeps each student's courses in an array and each
+The raw schema keeps each student's courses in an array and each
 group's members in another.  Normalisation turns the course arrays into a
 ``student_courses`` link table, checks it and the course-name rule, then
 stores the gradebook without the arrays and with students clustered by

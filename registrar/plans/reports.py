@@ -5,9 +5,9 @@ courses followed by a filter or an aggregate.  Aggregates are computed per
 course or per student id *before* joining the dimension tables, so the
 join sees one row per key instead of one row per grade and a course that
 holds a tenth of all grades is combined map-side like any other.  The
-reports with a row limit follow the original script, whose ``LIMIT 10``
-carries no order: listings return any ten rows (Spark can stop scanning
-early), grouped reports the first ten names in code-point order.
+reports with a row limit owe ten rows in no particular order: listings
+return any ten rows (Spark can stop scanning early), grouped reports the
+first ten names in code-point order.
 """
 
 from __future__ import annotations
@@ -175,7 +175,7 @@ def grades_above_all_peers(gb: Gradebook) -> DataFrame:
     ).select("first_name", "last_name", "name")
 
 
-# Reference SQL for DuckDB over the same tables, one statement per report.
+# SQL stating each report's result, for DuckDB over the same tables.
 
 GRADE_LISTING_SQL = """
 SELECT s.first_name, s.last_name, c.name, g.grade
@@ -234,7 +234,7 @@ JOIN student_courses sc ON c.id = sc.course_id
 GROUP BY c.name
 """
 
-# The original correlated ALL subquery, which DuckDB runs natively.
+# The correlated ALL subquery itself, which DuckDB runs natively.
 GRADES_ABOVE_ALL_PEERS_SQL = """
 WITH student_courses AS (
     SELECT s.id AS student_id, UNNEST(s.courses_ids) AS course_id FROM students s

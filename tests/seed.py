@@ -1,4 +1,4 @@
-"""The small gradebook of the original script, built in memory, and
+"""A small three-course gradebook, built in memory, and
 helpers to vary it for edge cases."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The seven reports: the original script's seed, edge cases and DuckDB."""
+"""The seven reports: a small seed gradebook, edge cases and DuckDB."""
 
 from __future__ import annotations
 
