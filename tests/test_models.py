@@ -183,3 +183,20 @@ def test_clusters_cover_graded_students(spark, data_root):
         gb.students.select(F.col("id").alias("student_id")), "student_id", "left_semi"
     ).select("student_id").distinct().count()
     assert len(ids) == expected
+
+
+def test_models_accept_gradebooks_without_usable_grades(spark):
+    from registrar.sources.tables import values_source
+
+    gb = Gradebook(
+        values_source(spark, "courses", [(1, "Math", True, 0, 100), (2, "Art", False, 0, 100)]),
+        values_source(spark, "study_groups", [(1, "G", "G", None)]),
+        values_source(spark, "students", [(1, "A", "B", 1, [1, 2]), (2, "C", "D", 1, [])]),
+        values_source(spark, "course_grades", [(1, 1, None, None), (1, 1, 850, "A")]),
+    )
+    assert models.ability_difficulty_scores(gb).count() == 0
+    # With no model, an ungraded enrolment falls back to the prior: 0 + 0 + 0.
+    assert rows(models.predict_course_grade(gb).select("student_id", "course_id", "predicted_grade")) == [
+        (1, 2, 0.0)]
+    assert models.student_clusters_by_grades(gb).count() == 0
+    assert models.similar_students_by_courses(gb).count() == 0
