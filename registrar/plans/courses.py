@@ -154,18 +154,30 @@ def courses_without_enrolments(gb: Gradebook) -> DataFrame:
 
 
 def course_co_enrolment_pairs(gb: Gradebook) -> DataFrame:
-    """Students enrolled in both courses of every co-occurring pair."""
-    return co_enrolment_counts(valid_enrolments(gb.students, gb.courses))
+    """Students enrolled in both courses of every co-occurring pair.
+
+    A student's set is built in one aggregate (known non-null elements,
+    de-duplicated by ``collect_set``), so enrolment rows are shuffled once.
+    """
+    known = (
+        enrolment_rows(gb.students)
+        .where(F.col("course_id").isNotNull())
+        .join(_course_ids(gb), "course_id", "left_semi")
+    )
+    sets = known.groupBy("student_id").agg(F.sort_array(F.collect_set("course_id")).alias("s"))
+    return _pair_counts(sets)
 
 
 def co_enrolment_counts(enrolled: DataFrame) -> DataFrame:
-    """Pair counts from distinct (student_id, course_id) enrolments.
+    """Pair counts from distinct (student_id, course_id) enrolments."""
+    sets = enrolled.groupBy("student_id").agg(F.sort_array(F.collect_list("course_id")).alias("s"))
+    return _pair_counts(sets)
 
-    Each student's courses are sorted and paired inside the row with array
+
+def _pair_counts(sets: DataFrame) -> DataFrame:
+    """Each student's sorted set is paired inside the row with array
     functions, so pairs are only ever formed within one student's own
-    list; the counts then combine map-side.
-    """
-    sets = enrolled.groupBy("student_id").agg(F.sort_array(F.collect_list("course_id")).alias("s"))
+    list; the counts then combine map-side."""
     pairs = F.flatten(
         F.transform(
             "s",
