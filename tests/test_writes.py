@@ -191,3 +191,29 @@ def test_every_job_reads_whole_tables(spark, data_root):
                  "clean_enrolment_links", "fill_group_courses"):
         df = getattr(jobs, name)(spark, root)
         assert df.count() >= 0
+
+
+def test_rule_edge_cases_on_the_seed(spark, out_dir):
+    # A NULL course in a grade key and an 11-letter grade_str are violations;
+    # 10 letters followed by spaces are not.
+    grades = GRADES + [(2, None, 70, "B"), (3, 2, 75, "ABCDEFGHIJK"), (2, 1, 75, "ABCDEFGHIJ  ")]
+    counts = {(t, r, c): v for t, r, c, v in rows(
+        checks.rule_violation_counts(seed_gradebook(spark, grades=grades)))}
+    assert counts[("course_grades", "primary_key", "student_id,course_id")] == 1
+    assert counts[("course_grades", "max_length", "grade_str")] == 1
+    assert sum(counts.values()) == 2
+    orphan = seed_gradebook(spark, students=STUDENTS + [(4, "Bo", "Li", 7, [1])])
+    counts = {(t, r, c): v for t, r, c, v in rows(checks.rule_violation_counts(orphan))}
+    assert counts[("students", "foreign_key", "group_id")] == 1
+
+
+def test_normalise_on_odd_tables_numbers_every_element(spark, data_root, out_dir):
+    gb = Gradebook.read(spark, f"{data_root}/odd")
+    outcome = normalise.normalise_enrolments(gb, out_dir)
+    ids = sorted(r[0] for r in rows(outcome.links.select("id")))
+    total = gb.students.where(F.col("courses_ids").isNotNull()).select(
+        F.sum(F.size("courses_ids"))).first()[0]
+    assert ids == list(range(1, total + 1))
+    assert not outcome.passed and not outcome.written
+    assert sorted(os.listdir(out_dir)) == ["rejected"]
+    assert outcome.repeated_pairs > 0 and outcome.unknown_courses > 0 and outcome.repeated_names > 0
