@@ -20,6 +20,7 @@ from registrar.session import checkpoint_root
 
 
 def jaccard(a: str, b: str) -> F.Column:
+    """|A and B| / |A or B| of two array columns of distinct values."""
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 

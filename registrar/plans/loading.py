@@ -22,6 +22,8 @@ from registrar.sources.tables import Gradebook
 
 @dataclass
 class LoadOutcome:
+    """Violation counts per rule, the tables written and those rejected."""
+
     violations: DataFrame
     written: dict[str, str]
     rejected: list[str]
@@ -78,6 +80,8 @@ def _line_failures(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 @dataclass
 class IntakeOutcome:
+    """Accepted lines with their new ids, and rejected batches with rules."""
+
     accepted: DataFrame
     rejected_batches: DataFrame
 

@@ -35,6 +35,9 @@ def enrolment_links(gb: Gradebook) -> DataFrame:
 
 @dataclass
 class NormaliseOutcome:
+    """The link rows, the size of each rule's violations, and whether the
+    normalised gradebook was stored."""
+
     links: DataFrame
     repeated_pairs: int
     unknown_courses: int

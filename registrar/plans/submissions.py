@@ -28,6 +28,7 @@ def unique_entries(feed: DataFrame) -> DataFrame:
 
 
 def delay_micros() -> Column:
+    """Arrival delay of an entry in microseconds."""
     return F.unix_micros("received_at") - F.unix_micros("submitted_at")
 
 
@@ -60,6 +61,7 @@ def quarantine_grade_submissions(feed: DataFrame, gb: Gradebook) -> DataFrame:
 
 
 def valid_entries(feed: DataFrame, gb: Gradebook) -> DataFrame:
+    """Entries (once per submission_id) that a merge may apply."""
     checked = entry_reason(gb.students, gb.courses, unique_entries(feed))
     return checked.where(F.col("reason").isNull()).drop("reason")
 

@@ -10,6 +10,7 @@ from registrar.sources import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

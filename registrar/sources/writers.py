@@ -15,11 +15,13 @@ GROUP_BUCKETS = 64
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Store ``df`` as Parquet at ``path`` (replacing it by default)."""
     df.write.mode(mode).parquet(path)
     return path
 
 
 def write_empty(spark: SparkSession, name: str, path: str) -> str:
+    """Store an empty table with the declared columns of ``name``."""
     return write_table(spark.createDataFrame([], SCHEMAS[name]), path)
 
 
