@@ -15,7 +15,8 @@ from registrar.plans import (
 )
 from registrar.session import scratch_path
 from registrar.sources import writers
-from registrar.sources.tables import Gradebook, read_table
+from registrar.functions.arrays import enrolment_rows as unnest_enrolments
+from registrar.sources.tables import Gradebook, drop_columns, read_table
 from registrar.streaming import jobs as streams
 
 # The feed file inside a table folder, read as a stream source.
@@ -436,3 +437,20 @@ def course_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def student_clusters_by_grades(spark: SparkSession, root: str) -> DataFrame:
     """k-means clusters of standardised grade profiles."""
     return models.student_clusters_by_grades(_gb(spark, root))
+
+
+# Single operators on the gradebook tables.
+
+def grade_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every grade row with its student's and course's names (no limit)."""
+    return reports.grade_listing(_gb(spark, root))
+
+
+def enrolment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per course-array element with its 1-based position."""
+    return unnest_enrolments(_gb(spark, root).students)
+
+
+def students_without_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The students table with its course array dropped, as normalised."""
+    return drop_columns(_gb(spark, root).students, "courses_ids")

@@ -19,7 +19,7 @@ from registrar.functions.arrays import enrolment_rows, valid_enrolments
 from registrar.operators import integrity
 from registrar.operators.keys import dense_ids
 from registrar.sources import schemas, writers
-from registrar.sources.tables import Gradebook
+from registrar.sources.tables import Gradebook, drop_columns
 
 
 def enrolment_links(gb: Gradebook) -> DataFrame:
@@ -79,8 +79,8 @@ def normalise_enrolments(gb: Gradebook, out_dir: str) -> NormaliseOutcome:
     spark = gb.courses.sparkSession
     writers.write_table(links, f"{out_dir}/student_courses")
     writers.write_empty(spark, "group_courses", f"{out_dir}/group_courses")
-    writers.write_clustered_by_group(gb.students.drop("courses_ids"), f"{out_dir}/students")
-    writers.write_table(gb.study_groups.drop("students_ids"), f"{out_dir}/study_groups")
+    writers.write_clustered_by_group(drop_columns(gb.students, "courses_ids"), f"{out_dir}/students")
+    writers.write_table(drop_columns(gb.study_groups, "students_ids"), f"{out_dir}/study_groups")
     writers.write_table(gb.courses, f"{out_dir}/courses")
     writers.write_table(gb.course_grades, f"{out_dir}/course_grades")
     outcome.written = True
@@ -134,6 +134,16 @@ def group_roster(spark, students_path: str, group_id: int = GROUP_ROSTER_ID) ->
     return writers.read_group(spark, students_path, group_id).select("id", "first_name", "last_name")
 
 
+ENROLMENT_ROWS_SQL = """
+SELECT s.id AS student_id, generate_subscripts(s.courses_ids, 1)::BIGINT AS position,
+       UNNEST(s.courses_ids) AS course_id
+FROM students s
+"""
+
+STUDENTS_WITHOUT_ARRAYS_SQL = """
+SELECT id, first_name, last_name, group_id FROM students
+"""
+
 CLEAN_ENROLMENT_LINKS_SQL = """
 WITH e AS (
     SELECT s.id AS student_id, UNNEST(s.courses_ids) AS course_id,

@@ -48,3 +48,15 @@ def values_source(spark: SparkSession, name: str, rows: list[tuple]) -> DataFram
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty table with the declared columns of ``name``."""
     return spark.createDataFrame([], schemas.SCHEMAS[name])
+
+
+def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Drop columns that must exist; an unknown name is an error.
+
+    ``DataFrame.drop`` silently ignores unknown names, which would hide a
+    misspelt column in a schema change.
+    """
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return df.drop(*names)

@@ -217,3 +217,14 @@ def test_normalise_on_odd_tables_numbers_every_element(spark, data_root, out_dir
     assert not outcome.passed and not outcome.written
     assert sorted(os.listdir(out_dir)) == ["rejected"]
     assert outcome.repeated_pairs > 0 and outcome.unknown_courses > 0 and outcome.repeated_names > 0
+
+
+def test_dropping_an_unknown_column_is_an_error(spark):
+    import pytest
+
+    from registrar.sources.tables import drop_columns
+
+    students = seed_gradebook(spark).students
+    assert "courses_ids" not in drop_columns(students, "courses_ids").columns
+    with pytest.raises(ValueError):
+        drop_columns(students, "course_ids")
