@@ -86,7 +86,7 @@ def course_average_grade(spark: SparkSession, root: str) -> DataFrame:
 def export_student_grades(spark: SparkSession, root: str) -> DataFrame:
     """Write the full grade listing to a folder and return what was written."""
     path = scratch_path(spark, "export")
-    writers.write_table(reports.grade_listing(_gb(spark, root)), path)
+    writers.write_export(reports.grade_listing(_gb(spark, root)), path)
     return spark.read.parquet(path)
 
 

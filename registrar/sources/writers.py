@@ -14,12 +14,33 @@ from registrar.sources.schemas import SCHEMAS
 GROUP_BUCKETS = 64
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Store ``df`` as Parquet at ``path`` (replacing it by default)."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Store ``df`` as Parquet at ``path``; an existing path is an error, so a
+    job never replaces data it did not make."""
     df.write.mode(mode).parquet(path)
     return path
 
 
+EXPORT_MARKER = "_registrar_export"
+
+
+def write_export(df: DataFrame, path: str) -> str:
+    """Store an export at ``path``, replacing an earlier export there.
+
+    Only a folder that an earlier export created (it carries a marker
+    file) is replaced; any other existing folder is an error.
+    """
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{EXPORT_MARKER}")
+    if fs.exists(folder) and not fs.exists(marker):
+        raise FileExistsError(f"{path} exists and holds no earlier export")
+    df.write.mode("overwrite").parquet(path)
+    fs.create(marker, True).close()
+    return path
+
+
 def write_empty(spark: SparkSession, name: str, path: str) -> str:
     """Store an empty table with the declared columns of ``name``."""
     return write_table(spark.createDataFrame([], SCHEMAS[name]), path)
@@ -49,7 +70,7 @@ def write_clustered_by_group(
         df.withColumn("group_bucket", group_bucket(col, buckets))
         .repartitionByRange("group_bucket", col, *tiebreak)
         .sortWithinPartitions("group_bucket", col)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("group_bucket")
         .parquet(path)
     )

@@ -6,6 +6,7 @@ import os
 import re
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from registrar import jobs
@@ -136,10 +137,18 @@ def test_group_roster_reads_one_bucket(spark, data_root, out_dir):
 def test_export_replaces_earlier_output(spark, data_root, out_dir):
     gb = Gradebook.read(spark, f"{data_root}/sf0.001")
     path = f"{out_dir}/export"
-    writers.write_table(reports.grade_listing(gb).limit(5), path)
-    writers.write_table(reports.grade_listing(gb), path)
+    writers.write_export(reports.grade_listing(gb).limit(5), path)
+    writers.write_export(reports.grade_listing(gb), path)
     assert_same_bag(rows(spark.read.parquet(path)),
                     duck_rows(reports.GRADE_LISTING_SQL, f"{data_root}/sf0.001"))
+    # A folder the export did not make is never replaced, nor is any table.
+    foreign = f"{out_dir}/foreign"
+    writers.write_table(gb.courses, foreign)
+    with pytest.raises(FileExistsError):
+        writers.write_export(reports.grade_listing(gb), foreign)
+    with pytest.raises(Exception):
+        writers.write_table(gb.courses, foreign)
+    assert spark.read.parquet(foreign).count() == gb.courses.count()
 
 
 def test_transcript_and_course_list(spark, data_root):
@@ -220,8 +229,6 @@ def test_normalise_on_odd_tables_numbers_every_element(spark, data_root, out_dir
 
 
 def test_dropping_an_unknown_column_is_an_error(spark):
-    import pytest
-
     from registrar.sources.tables import drop_columns
 
     students = seed_gradebook(spark).students
