@@ -200,3 +200,57 @@ def test_models_accept_gradebooks_without_usable_grades(spark):
         (1, 2, 0.0)]
     assert models.student_clusters_by_grades(gb).count() == 0
     assert models.similar_students_by_courses(gb).count() == 0
+
+
+def test_predictions_beat_the_mean_on_held_out_grades(spark, small):
+    gb, _ = small
+    usable = models.fit_rows(gb).groupBy("student_id", "course_id").agg(F.avg("grade").alias("actual"))
+    enrolled = gb.students.select(
+        F.col("id").alias("student_id"), F.explode("courses_ids").alias("course_id")).distinct()
+    # Hide about a fifth of the graded enrolments, chosen by a hash of the key.
+    held = usable.join(enrolled, ["student_id", "course_id"]).where(
+        F.pmod(F.xxhash64("student_id", "course_id"), F.lit(5)) == 0)
+    train_grades = gb.course_grades.join(
+        held.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
+    train = Gradebook(gb.courses, gb.study_groups, gb.students, train_grades)
+    mu = models.fit_rows(train).agg(F.avg("grade")).first()[0]
+    scored = models.predict_course_grade(train).join(held, ["student_id", "course_id"])
+    result = scored.agg(
+        F.sqrt(F.avg((F.col("predicted_grade") - F.col("actual")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(mu) - F.col("actual")) ** 2)).alias("mean"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert result["n"] > 1000
+    assert result["model"] < 0.85 * result["mean"]
+
+
+def test_recommendations_find_held_out_courses(spark, small):
+    gb, _ = small
+
+    # Hide about a fifth of each student's enrolments, chosen by a hash.
+    def hidden(x):
+        return x.isNotNull() & (F.pmod(F.xxhash64(F.col("id"), x), F.lit(5)) == 0)
+
+    students = gb.students.withColumn("hidden", F.filter("courses_ids", hidden)).withColumn(
+        "courses_ids", F.filter("courses_ids", lambda x: ~F.coalesce(hidden(x), F.lit(False))))
+    held = students.select(
+        F.col("id").alias("student_id"), F.explode("hidden").alias("course_id")).distinct()
+    train = Gradebook(
+        gb.courses, gb.study_groups, students.drop("hidden"),
+        gb.course_grades.join(held, ["student_id", "course_id"], "left_anti"),
+    )
+    recs = models.course_recommendations(train)
+    hits = recs.join(held, ["student_id", "course_id"]).count()
+    # What random picks among each student's untaken courses would find.
+    n_courses = gb.courses.count()
+    taken = train.students.select(
+        F.col("id").alias("student_id"),
+        F.size(F.array_distinct(F.filter("courses_ids", lambda x: x.isNotNull()))).alias("t"))
+    per_student = (
+        recs.groupBy("student_id").agg(F.count(F.lit(1)).alias("k"))
+        .join(held.groupBy("student_id").agg(F.count(F.lit(1)).alias("h")), "student_id")
+        .join(taken, "student_id")
+    )
+    expected = per_student.agg(
+        F.sum(F.col("k") * F.col("h") / (F.lit(n_courses) - F.coalesce("t", F.lit(0))))).first()[0]
+    assert hits > 3 * expected
