@@ -254,3 +254,15 @@ def test_recommendations_find_held_out_courses(spark, small):
     expected = per_student.agg(
         F.sum(F.col("k") * F.col("h") / (F.lit(n_courses) - F.coalesce("t", F.lit(0))))).first()[0]
     assert hits > 3 * expected
+
+
+def test_clusters_explain_profile_variance(spark, small):
+    gb, _ = small
+    got = models.student_clusters_by_grades(gb).toPandas()
+    features = got[models.PROFILE].astype(float)
+    features = features.fillna(features.mean())
+    z = (features - features.mean()) / features.std(ddof=0).replace(0, 1)
+    total = float((z ** 2).sum().sum())
+    within = float(sum(((g - g.mean()) ** 2).sum().sum() for _, g in z.groupby(got["cluster"])))
+    assert got["cluster"].nunique() == models.CLUSTERS
+    assert within < 0.8 * total
