@@ -207,6 +207,16 @@ def group_roster(spark: SparkSession, root: str) -> DataFrame:
     return normalise.group_roster(spark, path)
 
 
+def group_roster_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Store students clustered by group, then read the students of every
+    group sharing the full name of group 1 (the visiting students)."""
+    gb = _gb(spark, root)
+    path = scratch_path(spark, "students-by-group")
+    writers.write_clustered_by_group(gb.students, path)
+    name = gb.study_groups.where("id = 1").select("full_name").scalar()
+    return normalise.group_roster_by_name(spark, path, gb.study_groups, name)
+
+
 # Course figures.
 
 def course_grade_summary(spark: SparkSession, root: str) -> DataFrame:

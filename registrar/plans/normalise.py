@@ -144,6 +144,31 @@ STUDENTS_WITHOUT_ARRAYS_SQL = """
 SELECT id, first_name, last_name, group_id FROM students
 """
 
+def group_roster_by_name(spark, students_path: str, groups, full_name) -> DataFrame:
+    """Students of every group whose full name equals ``full_name`` (a
+    string or a one-value column), read from group-clustered storage.
+
+    Full names are not unique, so the name selects a set of groups.  The
+    groups are joined to the stored students on the bucket column as well
+    as the group id, which lets Spark prune the students' bucket folders at
+    run time to those of the selected groups (dynamic partition pruning).
+    """
+    name = F.lit(full_name) if isinstance(full_name, str) else full_name
+    chosen = groups.where(F.col("full_name") == name).select(
+        F.col("id").alias("group_id"), writers.group_bucket("id").alias("group_bucket")
+    )
+    stored = spark.read.parquet(students_path)
+    return stored.join(chosen, ["group_bucket", "group_id"]).select(
+        "id", "first_name", "last_name", "group_id"
+    )
+
+
+GROUP_ROSTER_BY_NAME_SQL = """
+SELECT s.id, s.first_name, s.last_name, s.group_id
+FROM students s JOIN study_groups g ON g.id = s.group_id
+WHERE g.full_name = (SELECT full_name FROM study_groups WHERE id = 1)
+"""
+
 CLEAN_ENROLMENT_LINKS_SQL = """
 WITH e AS (
     SELECT s.id AS student_id, UNNEST(s.courses_ids) AS course_id,

@@ -235,3 +235,15 @@ def test_dropping_an_unknown_column_is_an_error(spark):
     assert "courses_ids" not in drop_columns(students, "courses_ids").columns
     with pytest.raises(ValueError):
         drop_columns(students, "course_ids")
+
+
+def test_roster_by_name_prunes_to_the_chosen_groups(spark, data_root, out_dir):
+    root = f"{data_root}/sf0.01"
+    gb = Gradebook.read(spark, root)
+    path = writers.write_clustered_by_group(gb.students, f"{out_dir}/students")
+    name = gb.study_groups.where("id = 1").select("full_name").first()[0]
+    roster = normalise.group_roster_by_name(spark, path, gb.study_groups, name)
+    assert_same_bag(rows(roster), duck_rows(normalise.GROUP_ROSTER_BY_NAME_SQL, root))
+    roster.collect()
+    plan = roster._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan.lower()
