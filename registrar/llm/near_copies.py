@@ -9,8 +9,9 @@ no later one can beat, so long texts need few arrivals per run.
 
 Texts that agree in a band of registers are candidates, and each link is
 verified on the full sets of runs.  A band that many texts share is not
-compared in pairs: all are compared with one member, and groups found so far
-are treated as one, until no two groups share a band without a comparison.
+compared in pairs: its texts are compared with one of them, and groups found
+so far count as one.  This is repeated with other members until the pairs of
+groups that still share a band are few enough to compare them all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.common import chunks, find_words, mixed, read_table, stored, word_hashes
@@ -138,6 +139,11 @@ def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
+def _near_in_size(a: str, b: str) -> Column:
+    """Sets of too different sizes can't be similar."""
+    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+
+
 def _links(sketches: DataFrame) -> DataFrame | None:
     """Groups of distinct texts, from their bands."""
     distinct = sketches.where("content IS NOT NULL").groupBy(F.col("content").alias("node")).agg(
@@ -146,7 +152,9 @@ def _links(sketches: DataFrame) -> DataFrame | None:
     rows = sketches.select("row_id", "bands").join(chosen, "row_id").select("node", "size", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").count().where("count > 1").select("band")
     rows = stored(rows.join(shared, "band", "left_semi"), "bands")
-    runs = chosen.join(sketches.select("row_id", "runs"), "row_id").select("node", "runs")
+    # Only texts that share a band are ever compared.
+    compared = chosen.join(rows.select("node").distinct(), "node", "left_semi").select("row_id", "node")
+    runs = stored(sketches.select("row_id", "runs").join(compared, "row_id").select("node", "runs"), "runs")
     texts = max(chosen.count(), 1)
     groups = links = None
     before, turn = float("inf"), 0
@@ -168,10 +176,13 @@ def _links(sketches: DataFrame) -> DataFrame | None:
         else:
             centre = labelled.groupBy("band").agg(
                 F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")).alias("b"))
-            found = labelled.alias("a").join(centre.select("band", "b.*").alias("b"), F.col("a.band") == F.col("b.band")).where(
-                "a.label <> b.label")
-        least = F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size")
-        found = found.where(least).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+            found = labelled.join(centre, "band").where("label <> b.label").where(_near_in_size("size", "b.size"))
+            # One comparison for each text and turn; other bands have theirs later.
+            found = found.groupBy(F.col("node")).agg(F.min("b").alias("b")).select(
+                F.struct("node").alias("a"), "b")
+        if last:
+            found = found.where(_near_in_size("a.size", "b.size"))
+        found = found.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         both = found.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
         verified = both.mapInPandas(_verify, "a long, b long").checkpoint()
         links = verified if links is None else links.union(verified)
