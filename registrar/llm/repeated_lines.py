@@ -43,15 +43,17 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         F.count("*").over(by_piece.rangeBetween(Window.currentRow, Window.currentRow)).alias("copies"),
     ).where("(place - 1) % copies = 0").withColumn("begin", F.expr("total div copies - chars"))
     stretch = document.orderBy("begin").rangeBetween(Window.currentRow, min_chars - 1)
-    return lines.select(
-        "id", "text_hash", "piece",
-        F.max("piece").over(stretch).alias("last"),
-        F.min(F.struct("hash", "piece")).over(stretch).alias("least"),
+    least = F.min(F.struct("hash", "piece")).over(stretch)
+    found = lines.select(
+        "id", "text_hash", "piece", F.max("piece").over(stretch).alias("last"), least.alias("least"),
         F.xxhash64(F.collect_list("hash").over(stretch)).alias("content"),
         (F.max(F.col("begin") + F.col("chars")).over(stretch) - F.col("begin")).alias("chars"),
-    ).where(F.col("chars") >= min_chars).select(
-        "id", "text_hash", "piece", "last", F.col("least.hash").alias("fingerprint"),
-        F.col("least.piece").alias("fingerprint_piece"), "content")
+    ).where(F.col("chars") >= min_chars)
+    # Half of the bits tell the fingerprint, so equal contents imply it.
+    both = F.shiftleft(F.shiftright("least.hash", 32), 32).bitwiseOR(F.shiftrightunsigned("content", 32))
+    named = F.coalesce(F.lag("least.piece").over(document.orderBy("piece")), F.lit(-1))
+    return found.select("id", "text_hash", "piece", "last", both.alias("content"),
+                        (F.col("least.piece") != named).alias("new"))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -63,9 +65,11 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     docs = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     stretches = stored(_stretches(docs, min_chars), "stretches")
-    place = F.struct("id", "text_hash", "fingerprint_piece")
-    shared = stretches.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    near = stretches.join(shared.select("fingerprint"), "fingerprint", "left_semi")
+    fingerprint = F.shiftright("content", 32).cast("int").alias("fingerprint")
+    # Neighbouring stretches with one fingerprint count as one place.
+    shared = stretches.where("new").groupBy(fingerprint).count().where("count > 1").select("fingerprint")
+    near = stretches.select("id", "text_hash", "piece", "last", "content", fingerprint).join(
+        shared, "fingerprint", "left_semi").drop("fingerprint")
     first = near.groupBy("content").agg(
         F.min(F.struct("id", "text_hash", "piece", "last")).alias("first"), F.count("*").alias("times"),
     ).where("times > 1").select("content", "first")
