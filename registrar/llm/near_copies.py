@@ -9,8 +9,8 @@ no later one can beat, so long texts need few arrivals per run.
 
 Texts that agree in a band of registers are candidates, and each link is
 verified on the full sets of runs.  A band that many texts share is not
-compared in pairs: its texts are compared with one of them, and groups found
-so far count as one.  This is repeated with other members until the pairs of
+compared in pairs: its texts are compared with the one that shares most bands,
+and groups found so far count as one.  This is repeated with other members until the pairs of
 groups that still share a band are few enough to compare them all.
 """
 
@@ -32,7 +32,7 @@ WORDS, SIMILARITY = 5, 0.8
 #: (1 - 0.8**6)**32 = 0.00006.
 BANDS, ROWS = 32, 6
 #: Pairs between groups are all compared once there are so few per text.
-FEW = 4
+FEW = 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -150,8 +150,11 @@ def _links(sketches: DataFrame) -> DataFrame | None:
         F.min(F.struct("doc_id", "row_id")).alias("first"), F.first("size").alias("size"))
     chosen = distinct.select("node", F.col("first.row_id").alias("row_id"), "size").checkpoint()
     rows = sketches.select("row_id", "bands").join(chosen, "row_id").select("node", "size", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
-    rows = stored(rows.join(shared, "band", "left_semi"), "bands")
+    shared = rows.groupBy("band").count().where("count > 1")
+    rows = stored(rows.join(shared, "band").select("band", "node", "size", "count"), "bands")
+    # The text from which others were copied shares more bands than they do.
+    common = rows.groupBy("node").agg(F.sum("count").alias("common"))
+    rows = stored(rows.drop("count").join(common, "node"), "common-bands")
     # Only texts that share a band are ever compared.
     compared = chosen.join(rows.select("node").distinct(), "node", "left_semi").select("row_id", "node")
     runs = stored(sketches.select("row_id", "runs").join(compared, "row_id").select("node", "runs"), "runs")
@@ -174,8 +177,8 @@ def _links(sketches: DataFrame) -> DataFrame | None:
             found = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
                            & (F.col("a.label") != F.col("b.label")))
         else:
-            centre = labelled.groupBy("band").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")).alias("b"))
+            draw = F.xxhash64("node", F.lit(turn)) if turn else -F.col("common")
+            centre = labelled.groupBy("band").agg(F.min(F.struct(draw.alias("draw"), "node", "label", "size")).alias("b"))
             found = labelled.join(centre, "band").where("label <> b.label").where(_near_in_size("size", "b.size"))
             # One comparison for each text and turn; other bands have theirs later.
             found = found.groupBy(F.col("node")).agg(F.min("b").alias("b")).select(
