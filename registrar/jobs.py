@@ -16,12 +16,9 @@ from registrar.plans import (
 from registrar.session import scratch_path
 from registrar.sources import writers
 from registrar.functions.arrays import enrolment_rows as unnest_enrolments
-from registrar.sources.tables import Gradebook, drop_columns, read_table
+from registrar.sources.tables import Gradebook, drop_columns, read_table, table_path
 from registrar.streaming import jobs as streams
 
-# The feed file inside a table folder, read as a stream source.
-FEED_FILE = "grade_submissions.parquet"
-
 
 def _gb(spark: SparkSession, root: str) -> Gradebook:
     return Gradebook.read(spark, root)
@@ -83,9 +80,13 @@ def course_average_grade(spark: SparkSession, root: str) -> DataFrame:
     return reports.course_average_grade(_gb(spark, root))
 
 
-def export_student_grades(spark: SparkSession, root: str) -> DataFrame:
-    """Write the full grade listing to a folder and return what was written."""
-    path = scratch_path(spark, "export")
+def export_student_grades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the full grade listing to ``out`` and return what was written.
+
+    A later run takes the place of an earlier export there.  Without ``out``
+    each run has a new folder.
+    """
+    path = out or scratch_path(spark, "export")
     writers.write_export(reports.grade_listing(_gb(spark, root)), path)
     return spark.read.parquet(path)
 
@@ -392,7 +393,7 @@ def regrade_counts_per_course(spark: SparkSession, root: str) -> DataFrame:
 def stream_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into a stored grade table and return the table."""
     merge = streams.GradeMerge(_gb(spark, root), scratch_path(spark, "stream-merge"))
-    merge.run(root, FEED_FILE)
+    merge.run(table_path(root, "grade_submissions"))
     return merge.grades()
 
 
@@ -401,19 +402,20 @@ def stream_course_averages(spark: SparkSession, root: str) -> DataFrame:
     merge = streams.GradeMerge(
         _gb(spark, root), scratch_path(spark, "stream-averages"), keep_averages=True
     )
-    merge.run(root, FEED_FILE)
+    merge.run(table_path(root, "grade_submissions"))
     return merge.averages()
 
 
 def stream_daily_submission_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count entries per UTC day of entry and channel from the feed stream."""
-    return streams.run_daily_counts(spark, root, scratch_path(spark, "stream-daily"), FEED_FILE)
+    return streams.run_daily_counts(
+        spark, table_path(root, "grade_submissions"), scratch_path(spark, "stream-daily"))
 
 
 def stream_course_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Grading sessions per course from the feed stream, kept current."""
     return streams.run_grading_sessions(
-        spark, root, scratch_path(spark, "stream-sessions"), FEED_FILE
+        spark, table_path(root, "grade_submissions"), scratch_path(spark, "stream-sessions")
     )
 
 

@@ -103,7 +103,8 @@ def grade_change_history(feed: DataFrame) -> DataFrame:
     Positions and previous values come from ``position_and_previous``, so a
     pair with a very long history is spread over several tasks.
     """
-    entries = unique_entries(feed).where(F.col("course_id").isNotNull())
+    columns = ["submission_id", "student_id", "course_id", "submitted_at", "action", "grade"]
+    entries = unique_entries(feed.where(F.col("course_id").isNotNull()).select(*columns))
     ordered = position_and_previous(
         entries, ["student_id", "course_id"], ["submitted_at", "submission_id"],
         ["action", "grade"],
@@ -137,8 +138,9 @@ def course_grade_drift(feed: DataFrame) -> DataFrame:
 
 def late_submissions(feed: DataFrame) -> DataFrame:
     """Entries that reached the feed more than a day after entry."""
-    entries = unique_entries(feed).withColumn("__d", delay_micros())
-    return entries.where(F.col("__d") > LATE_MICROS).select(
+    # Copies are equal, so the few late entries are found before any shuffle.
+    late = feed.withColumn("__d", delay_micros()).where(F.col("__d") > LATE_MICROS)
+    return unique_entries(late).select(
         "submission_id", "student_id", "course_id", "channel",
         (F.col("__d") / F.lit(3_600_000_000)).cast("double").alias("delay_hours"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,12 @@ EXPORT_MARKER = "_registrar_export"
 
 
 def write_export(df: DataFrame, path: str) -> str:
-    """Store an export at ``path``, replacing an earlier export there.
+    """Store an export at ``path``, in place of an earlier export there.
 
-    Only a folder that an earlier export created (it carries a marker
-    file) is replaced; any other existing folder is an error.
+    The new export is written beside the old one and takes its name only
+    when it is complete, so a failed write changes nothing.  The old one is
+    moved to ``path`` with a suffix and never deleted.  A folder that no
+    export created (it lacks the marker file) is an error.
     """
     spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,8 +40,14 @@ def write_export(df: DataFrame, path: str) -> str:
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{EXPORT_MARKER}")
     if fs.exists(folder) and not fs.exists(marker):
         raise FileExistsError(f"{path} exists and holds no earlier export")
-    df.write.mode("overwrite").parquet(path)
-    fs.create(marker, True).close()
+    token = uuid.uuid4().hex
+    new, old = (spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}-{k}-{token}") for k in ("new", "old"))
+    df.write.parquet(new.toString())
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(new, EXPORT_MARKER), True).close()
+    if fs.exists(folder) and not fs.rename(folder, old):
+        raise OSError(f"{path} can't be moved aside")
+    if not fs.rename(new, folder):
+        raise OSError(f"{new} can't be moved to {path}")
     return path
 
 

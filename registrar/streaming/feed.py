@@ -18,12 +18,17 @@ from registrar.sources.schemas import GRADE_SUBMISSIONS
 def feed_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1
 ) -> DataFrame:
-    """The feed as a streaming DataFrame over the Parquet files of ``folder``.
+    """The feed as a streaming DataFrame over the Parquet files of ``folder``,
+    which may also be a single file.
 
     The schema is declared, and each trigger takes at most
     ``files_per_trigger`` new files, so a backlog is worked off in bounded
     micro-batches.
     """
+    # Streams read a plain path only if it is a folder, but a pattern that
+    # matches one name reads both.
+    folder = folder.rstrip("/")
+    folder = f"{folder[:-1]}[{folder[-1]}]"
     return (
         spark.readStream.schema(GRADE_SUBMISSIONS)
         .option("maxFilesPerTrigger", files_per_trigger)

@@ -195,9 +195,9 @@ def test_models_accept_gradebooks_without_usable_grades(spark):
         values_source(spark, "course_grades", [(1, 1, None, None), (1, 1, 850, "A")]),
     )
     assert models.ability_difficulty_scores(gb).count() == 0
-    # With no model, an ungraded enrolment falls back to the prior: 0 + 0 + 0.
+    # With no grades to learn from, there is no prediction.
     assert rows(models.predict_course_grade(gb).select("student_id", "course_id", "predicted_grade")) == [
-        (1, 2, 0.0)]
+        (1, 2, None)]
     assert models.student_clusters_by_grades(gb).count() == 0
     assert models.similar_students_by_courses(gb).count() == 0
 
@@ -266,3 +266,21 @@ def test_clusters_explain_profile_variance(spark, small):
     within = float(sum(((g - g.mean()) ** 2).sum().sum() for _, g in z.groupby(got["cluster"])))
     assert got["cluster"].nunique() == models.CLUSTERS
     assert within < 0.8 * total
+
+
+def test_clusters_without_credit_courses(spark):
+    from registrar.sources.tables import values_source
+
+    gb = Gradebook(
+        values_source(spark, "courses", [(1, "Math", True, 0, 100)]),
+        values_source(spark, "study_groups", [(1, "G", "G", None)]),
+        values_source(spark, "students", [(i, "A", "B", 1, [1]) for i in range(20)]),
+        values_source(spark, "course_grades", [(i, 1, 5 * i, None) for i in range(20)]),
+    )
+    assert models.student_clusters_by_grades(gb, k=2).count() == 20
+
+
+def test_recommendations_leave_out_graded_courses(spark, data_root):
+    gb = Gradebook.read(spark, f"{data_root}/sf0.001")
+    graded = gb.course_grades.select("student_id", "course_id")
+    assert models.course_recommendations(gb).join(graded, ["student_id", "course_id"], "left_semi").isEmpty()

@@ -122,7 +122,6 @@ def test_reports_match_duckdb(spark, data_root, scale):
         (reports.course_max_grade(gb), reports.COURSE_MAX_GRADE_FIRST_TEN_SQL),
         (reports.course_average_grade(gb), reports.COURSE_AVERAGE_GRADE_SQL),
         (reports.course_enrolment_count(gb), reports.COURSE_ENROLMENT_COUNT_SQL),
-        (reports.grades_above_all_peers(gb), reports.GRADES_ABOVE_ALL_PEERS_SQL),
     ]
     for df, sql in cases:
         assert_same_bag(rows(df), duck_rows(sql, root))

@@ -127,3 +127,21 @@ def test_batch_forms_match_duckdb(spark, data_root):
                     duck_rows(streams.STREAM_DAILY_SUBMISSION_COUNTS_SQL, root))
     assert_same_bag(rows(streams.grading_sessions(feed)),
                     duck_rows(streams.STREAM_COURSE_GRADING_SESSIONS_SQL, root))
+
+
+def test_feed_in_one_file_and_in_many(spark, data_root, out_dir):
+    """The jobs read the feed alike however many files hold it."""
+    from pathlib import Path
+
+    from registrar import jobs
+
+    given = Path(data_root, "sf0.001")
+    for table in given.glob("*.parquet"):
+        if table.name != "grade_submissions.parquet":
+            Path(out_dir, table.name).symlink_to(table)
+    feed = spark.read.parquet(f"{given}/grade_submissions.parquet")
+    feed.repartition(3).write.parquet(f"{out_dir}/grade_submissions.parquet")
+    for job in (jobs.stream_daily_submission_counts, jobs.stream_grade_submissions,
+                jobs.stream_course_averages, jobs.stream_course_grading_sessions):
+        one, many = (as_bag(job(spark, str(root)).collect()) for root in (given, out_dir))
+        assert one == many and one
