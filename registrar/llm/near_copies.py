@@ -8,10 +8,9 @@ their weighted runs.  A text is done once all registers hold an arrival that
 no later one can beat, so long texts need few arrivals per run.
 
 Texts that agree in a band of registers are candidates, and each link is
-verified on the full sets of runs.  A band that many texts share is not
-compared in pairs: its texts are compared with the one that shares most bands,
-and groups found so far count as one.  This is repeated with other members until the pairs of
-groups that still share a band are few enough to compare them all.
+verified on the full sets of runs.  Where many texts share bands, they are not
+compared in pairs: all are compared with the text at their centre, and then only
+those that differ from it in the same runs are compared with each other.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: At the least similarity a pair shares no band with probability
 #: (1 - 0.8**6)**32 = 0.00006.
 BANDS, ROWS = 32, 6
-#: Pairs between groups are all compared once there are so few per text.
-FEW = 1
+#: Tasks that the texts around one centre are spread over, at most.
+PARTS = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,6 +143,68 @@ def _near_in_size(a: str, b: str) -> Column:
     return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
+def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How texts differ from their centre, and if they are linked with it.
+
+    Two texts are similar if they have at least half the sum of their
+    ``excess`` of these differences in common.  ``telling`` counts the first
+    ones, of which any similar text that isn't linked with the centre must have
+    one.  Runs that the centre lacks come first, as they are the rare ones.
+    """
+    cost = (1 - SIMILARITY) / (1 + SIMILARITY)
+    for batch in batches:
+        linked, differ, excess, telling = [], [], [], []
+        for a, b in zip(batch["runs_a"], batch["runs_b"]):
+            a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+            common = np.isin(a, b)
+            both = int(common.sum())
+            linked.append(both >= SIMILARITY * (len(a) + len(b) - both) - 1e-9)
+            differ.append(np.concatenate([a[~common], b[~np.isin(b, a)]]).astype(np.int64))
+            excess.append(len(differ[-1]) - cost * len(a))
+            telling.append(len(differ[-1]) - int((excess[-1] + cost * len(b)) / 2 + 1e-9))
+        yield batch[["node", "centre"]].assign(linked=linked, excess=excess, telling=telling, differ=differ)
+
+
+def _families(rows: DataFrame) -> DataFrame:
+    """Each text with a centre: the text with most shared bands among those it
+    shares a band with and those that they share one with."""
+    best = rows.select("band", "node", F.struct((-F.col("common")).alias("order"), F.col("node").alias("centre")).alias("best"))
+    for _ in range(2):
+        by_band = best.groupBy("band").agg(F.min("best").alias("best"))
+        by_node = rows.select("band", "node").join(by_band, "band").groupBy("node").agg(F.min("best").alias("best"))
+        best = rows.select("band", "node").join(by_node, "node")
+    return by_node.select("node", "best.centre").checkpoint()
+
+
+def _family_links(families: DataFrame, runs: DataFrame) -> DataFrame:
+    """All links between texts with the same centre, without comparing all.
+
+    Two texts differ from each other where just one of them differs from the
+    centre.  So if two similar texts are not both linked with the centre, they
+    have some differences in common, and only texts that do are compared.
+    """
+    part = F.pmod(F.hash("node"), F.lit(PARTS)).alias("part")  # one centre may have most texts
+    members = families.where("node <> centre").select("node", "centre", part)
+    centres = members.select("centre", "part").distinct().join(runs.toDF("centre", "runs_b"), "centre")
+    both = members.join(runs.toDF("node", "runs_a"), "node").join(centres, ["centre", "part"])
+    found = stored(both.select("node", "centre", "runs_a", "runs_b").mapInPandas(
+        _differences, "node long, centre long, linked boolean, excess double, telling int, differ array<long>"), "differences")
+    each = found.select("centre", "node", "linked", "excess", "telling", F.size("differ").alias("all"), F.posexplode("differ").alias("at", "run"))
+    each = each.withColumn("left", F.col("all") - F.col("at"))
+    a, b = each.where("NOT linked").alias("a"), each.where("at < telling").alias("b")
+    # From the first difference in common on, both need enough of them.
+    pairs = a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.run") == F.col("b.run"))
+                   & (F.col("b.linked") | (F.col("a.node") < F.col("b.node")))
+                   & (F.least("a.left", "b.left") >= (F.col("a.excess") + F.col("b.excess")) / 2 - 1e-9))
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return found.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")).union(_verified(pairs, runs))
+
+
+def _verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    both = pairs.distinct().join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    return both.mapInPandas(_verify, "a long, b long")
+
+
 def _links(sketches: DataFrame) -> DataFrame | None:
     """Groups of distinct texts, from their bands."""
     distinct = sketches.where("content IS NOT NULL").groupBy(F.col("content").alias("node")).agg(
@@ -158,41 +219,18 @@ def _links(sketches: DataFrame) -> DataFrame | None:
     # Only texts that share a band are ever compared.
     compared = chosen.join(rows.select("node").distinct(), "node", "left_semi").select("row_id", "node")
     runs = stored(sketches.select("row_id", "runs").join(compared, "row_id").select("node", "runs"), "runs")
-    texts = max(chosen.count(), 1)
-    groups = links = None
-    before, turn = float("inf"), 0
-    while True:
-        # Pairs of texts that share a band but no group so far.
-        labelled = _grouped(rows, groups)
-        counts = labelled.groupBy("band", "label").count().groupBy("band").agg(
-            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        open_bands = counts.where("all * all > same").checkpoint()
-        pairs = open_bands.agg(F.sum(F.expr("(all * all - same) / 2"))).first()[0]
-        if not pairs:
-            return groups
-        labelled = labelled.join(open_bands.select("band"), "band", "left_semi")
-        last = pairs <= FEW * texts or pairs > 0.9 * before
-        if last:
-            a, b = labelled.alias("a"), labelled.alias("b")
-            found = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
-                           & (F.col("a.label") != F.col("b.label")))
-        else:
-            draw = F.xxhash64("node", F.lit(turn)) if turn else -F.col("common")
-            centre = labelled.groupBy("band").agg(F.min(F.struct(draw.alias("draw"), "node", "label", "size")).alias("b"))
-            found = labelled.join(centre, "band").where("label <> b.label").where(_near_in_size("size", "b.size"))
-            # One comparison for each text and turn; other bands have theirs later.
-            found = found.groupBy(F.col("node")).agg(F.min("b").alias("b")).select(
-                F.struct("node").alias("a"), "b")
-        if last:
-            found = found.where(_near_in_size("a.size", "b.size"))
-        found = found.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        both = found.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-        verified = both.mapInPandas(_verify, "a long, b long").checkpoint()
-        links = verified if links is None else links.union(verified)
-        groups = components(links)
-        if last:
-            return groups
-        before, turn = pairs, turn + 1
+    families = _families(rows)
+    links = _family_links(families, runs).checkpoint()
+    labelled = _grouped(rows, components(links)).join(families, "node")
+    # What is left: texts that share a band, but neither centre nor group.
+    several = labelled.groupBy("band").agg(F.min("centre").alias("least"), F.max("centre").alias("most")).where("least < most")
+    labelled = labelled.join(several.select("band"), "band", "left_semi")
+    a, b = labelled.alias("a"), labelled.alias("b")
+    found = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.label") != F.col("b.label")) & (F.col("a.centre") != F.col("b.centre"))
+                   & _near_in_size("a.size", "b.size"))
+    more = _verified(found.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), runs)
+    return components(links.union(more).checkpoint())
 
 
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
