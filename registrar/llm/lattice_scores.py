@@ -32,7 +32,7 @@ ADDED = 0.01
 #: Pieces of more bytes are left out of the lattice.
 LONGEST = 12
 #: Words whose counts each task looks up; those of rarer words are joined.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 18
 #: Words whose lattices are computed together, and results kept by a task.
 TOGETHER, KEPT = 1 << 16, 1 << 20
 _POWER = np.uint64(0x100000001B3)
@@ -206,8 +206,8 @@ def learn_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) ->
         times = np.full(len(pieces) + 1, ADDED)
         times[-1] = 1
         rows = words.select("word").mapInArrow(expect, "piece long, times double")
-        for piece, n in rows.groupBy("piece").agg(F.sum("times")).collect():  # one row per piece
-            times[piece] += n
+        found = rows.groupBy("piece").agg(F.sum("times").alias("times")).toArrow()  # one row per piece
+        times[found["piece"].to_numpy()] += found["times"].to_numpy()
         log_p = np.log(times / times.sum())
     return log_p
 
@@ -246,8 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, text: str =
         least = first
     else:
         least = 1
-    common = words.where(F.col("count") >= least).select("hash", "count").toPandas().sort_values("hash")
-    known, counts = common["hash"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
+    common = words.where(F.col("count") >= least).select("hash", "count").toArrow().sort_by("hash")
+    known, counts = common["hash"].to_numpy(), common["count"].to_numpy()
 
     end = float(np.logaddexp(whole + np.log(texts), np.log(new) + log_p[-1])) if texts else float(log_p[-1])
 
