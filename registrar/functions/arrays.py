@@ -29,7 +29,11 @@ def member_rows(study_groups: DataFrame) -> DataFrame:
 
 def valid_enrolments(students: DataFrame, courses: DataFrame) -> DataFrame:
     """Distinct (student_id, course_id) of non-null elements naming a course,
-    with the first array position of each pair."""
+    with the first array position of each pair.
+
+    Pairs are made distinct before courses are looked up: an aggregate on top
+    of that join would keep a very common course in one task.
+    """
     rows = enrolment_rows(students).where(F.col("course_id").isNotNull())
-    known = rows.join(courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")
-    return known.groupBy("student_id", "course_id").agg(F.min("position").alias("position"))
+    pairs = rows.groupBy("student_id", "course_id").agg(F.min("position").alias("position"))
+    return pairs.join(courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")

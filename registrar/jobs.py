@@ -124,12 +124,12 @@ def overlong_text_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_membership_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    """Disagreements between the groups' stored member arrays and."""
+    """Students whose group differs from the groups' stored member arrays."""
     return checks.group_membership_mismatches(_gb(spark, root))
 
 
 def grades_outside_course_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Grades below their course's min_grade or above its max_grade; a null."""
+    """Grades below their course's min_grade or above its max_grade."""
     return checks.grades_outside_course_bounds(_gb(spark, root))
 
 
@@ -139,7 +139,7 @@ def course_name_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_letter_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How the hand-entered letters are spelled: rows per trimmed."""
+    """How the hand-entered letters are spelled: rows per spelling."""
     return checks.grade_letter_counts(_gb(spark, root))
 
 
@@ -190,15 +190,13 @@ def normalise_enrolments(spark: SparkSession, root: str) -> DataFrame:
 def clean_enrolment_links(spark: SparkSession, root: str) -> DataFrame:
     """Links normalisation can accept: distinct valid (student, course)."""
     links = normalise.clean_enrolment_links(_gb(spark, root))
-    normalise.store_clean_links(links, scratch_path(spark, "student-courses"))
-    return links
+    return normalise.store_clean_links(links, scratch_path(spark, "student-courses")).drop("id")
 
 
 def fill_group_courses(spark: SparkSession, root: str) -> DataFrame:
     """Courses taken by members of each existing group, with member counts."""
     pairs = normalise.group_course_links(_gb(spark, root))
-    normalise.store_group_courses(pairs, scratch_path(spark, "group-courses"))
-    return pairs
+    return normalise.store_group_courses(pairs, scratch_path(spark, "group-courses")).drop("id")
 
 
 def group_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +224,7 @@ def course_grade_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_median_grade(spark: SparkSession, root: str) -> DataFrame:
-    """Exact median per course.  Spark's exact percentile keeps a count per."""
+    """Exact median grade per course."""
     return courses.course_median_grade(_gb(spark, root))
 
 

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_counts(rows: DataFrame, part: str, value: str) -> DataFrame:
-    """Rows per (part, value), with the part's total."""
+def value_counts(rows: DataFrame, part: str, value: str, parts: DataFrame | None = None) -> DataFrame:
+    """Rows per (part, value), with the part's total; only of the parts in
+    ``parts``, if given."""
     counts = rows.groupBy(part, value).agg(F.count(F.lit(1)).alias("__n"))
+    if parts is not None:
+        counts = counts.join(parts, part, "left_semi")
     whole = Window.partitionBy(part)
     return counts.withColumn("__total", F.sum("__n").over(whole))
 
@@ -32,10 +35,11 @@ def rank_descending(rows: DataFrame, part: str, value: str, rank_col: str = "ran
     return rows.join(ranks, [part, value])
 
 
-def top_k(rows: DataFrame, part: str, value: str, k: int, rank_col: str = "rank") -> DataFrame:
+def top_k(rows: DataFrame, part: str, value: str, k: int, rank_col: str = "rank",
+          parts: DataFrame | None = None) -> DataFrame:
     """Rows whose descending rank within the part is at most k; ties at the
     boundary all stay.  Only the kept (part, value) pairs are joined back."""
-    counts = value_counts(rows, part, value)
+    counts = value_counts(rows, part, value, parts)
     higher = Window.partitionBy(part).orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -45,9 +49,10 @@ def top_k(rows: DataFrame, part: str, value: str, k: int, rank_col: str = "rank"
     return rows.join(ranks, [part, value])
 
 
-def percent_rank_within(rows: DataFrame, part: str, value: str, pct_col: str = "pct") -> DataFrame:
+def percent_rank_within(rows: DataFrame, part: str, value: str, pct_col: str = "pct",
+                        parts: DataFrame | None = None) -> DataFrame:
     """(rows with a strictly lower value) / (n - 1), or 0 when n = 1."""
-    counts = value_counts(rows, part, value)
+    counts = value_counts(rows, part, value, parts)
     lower = Window.partitionBy(part).orderBy(F.col(value).asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

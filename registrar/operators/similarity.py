@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.minhash import band_keys
+from registrar.operators.blocks import pairs_within
 from registrar.session import checkpoint_root
 
 
@@ -61,7 +62,8 @@ def similar_members(
 
     ``members`` has one row per member with its set as a sorted array of
     distinct values.  Members sharing an identical set are all similar
-    (J = 1); the rest come from the candidate pairs of distinct sets.
+    (J = 1) and are paired block by block; the rest come from the candidate
+    pairs of distinct sets.
     """
     set_pairs = similar_set_pairs(members, set_col, threshold)
     a = members.select(F.col(id_col).alias("m_a"), F.col(set_col).alias("set_a"))
@@ -70,7 +72,7 @@ def similar_members(
         F.least("m_a", "m_b").alias("a"), F.greatest("m_a", "m_b").alias("b"), "jaccard"
     )
     same = (
-        a.join(b, F.col("set_a") == F.col("set_b"))
+        pairs_within(a, b.withColumnRenamed("set_b", "set_a"), "set_a", "m_a", "m_b")
         .where(F.col("m_a") < F.col("m_b"))
         .select(F.col("m_a").alias("a"), F.col("m_b").alias("b"), F.lit(1.0).alias("jaccard"))
     )

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.arrays import enrolment_rows, member_rows
+from registrar.functions.arrays import enrolment_rows, member_rows, valid_enrolments
 from registrar.functions.text import letter_form, normal_name, trimmed_length
 from registrar.operators import integrity
 from registrar.sources import schemas
@@ -173,13 +173,7 @@ def grades_without_enrolment(gb: Gradebook) -> DataFrame:
 
 def ungraded_enrolments(gb: Gradebook) -> DataFrame:
     """Distinct valid enrolments without any grade row (NULL grades count)."""
-    enrolled = (
-        enrolment_rows(gb.students)
-        .where(F.col("course_id").isNotNull())
-        .join(gb.courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")
-        .select("student_id", "course_id")
-        .distinct()
-    )
+    enrolled = valid_enrolments(gb.students, gb.courses).select("student_id", "course_id")
     graded = gb.course_grades.select("student_id", "course_id")
     return enrolled.join(graded, ["student_id", "course_id"], "left_anti")
 

@@ -26,11 +26,9 @@ def _course_ids(gb: Gradebook) -> DataFrame:
     return gb.courses.select(F.col("id").alias("course_id"))
 
 
-def _known_grades(gb: Gradebook) -> DataFrame:
-    """Non-null grades of existing courses."""
-    return gb.course_grades.where(F.col("grade").isNotNull()).join(
-        _course_ids(gb), "course_id", "left_semi"
-    )
+def _grades(gb: Gradebook) -> DataFrame:
+    """Non-null grades.  Unknown courses are left out after aggregating."""
+    return gb.course_grades.where(F.col("grade").isNotNull())
 
 
 def course_grade_summary(gb: Gradebook) -> DataFrame:
@@ -55,9 +53,10 @@ def course_median_grade(gb: Gradebook) -> DataFrame:
     distinct value, so its buffer stays small for integer grades and it
     combines map-side."""
     return (
-        _known_grades(gb)
+        _grades(gb)
         .groupBy("course_id")
         .agg(F.median("grade").cast("double").alias("median_grade"), F.count("grade").alias("n_grades"))
+        .join(_course_ids(gb), "course_id", "left_semi")
     )
 
 
@@ -72,9 +71,9 @@ def course_grade_histogram(gb: Gradebook) -> DataFrame:
 def course_grade_percentiles_approx(gb: Gradebook) -> DataFrame:
     """Approximate quartiles per course (mergeable rank sketches)."""
     q = F.percentile_approx("grade", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    per_course = _known_grades(gb).groupBy("course_id").agg(
+    per_course = _grades(gb).groupBy("course_id").agg(
         q.alias("q"), F.count("grade").alias("n_grades")
-    )
+    ).join(_course_ids(gb), "course_id", "left_semi")
     return per_course.select(
         "course_id",
         F.col("q")[0].cast("int").alias("p25"),
@@ -86,16 +85,16 @@ def course_grade_percentiles_approx(gb: Gradebook) -> DataFrame:
 
 def grade_percentile_in_course(gb: Gradebook) -> DataFrame:
     """Each grade's share of strictly lower grades in its course."""
-    rows = _known_grades(gb).select("student_id", "course_id", "grade")
-    return percent_rank_within(rows, "course_id", "grade").select(
+    rows = _grades(gb).select("student_id", "course_id", "grade")
+    return percent_rank_within(rows, "course_id", "grade", parts=_course_ids(gb)).select(
         "student_id", "course_id", "grade", "pct"
     )
 
 
 def top_students_per_course(gb: Gradebook, k: int = TOP_K) -> DataFrame:
     """Grade rows ranked k or better in their course; ties all stay."""
-    rows = _known_grades(gb).select("course_id", "student_id", "grade")
-    return top_k(rows, "course_id", "grade", k).select("course_id", "student_id", "grade", "rank")
+    rows = _grades(gb).select("course_id", "student_id", "grade")
+    return top_k(rows, "course_id", "grade", k, parts=_course_ids(gb)).select("course_id", "student_id", "grade", "rank")
 
 
 def exam_vs_credit_averages(gb: Gradebook) -> DataFrame:
@@ -223,14 +222,14 @@ def group_course_average(gb: Gradebook) -> DataFrame:
         gb.study_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi"
     ).select(F.col("id").alias("student_id"), "group_id")
     per_pair = (
-        gb.course_grades.join(_course_ids(gb), "course_id", "left_semi")
-        .groupBy("student_id", "course_id")
+        gb.course_grades.groupBy("student_id", "course_id")
         .agg(F.sum("grade").alias("total"), F.count("grade").alias("n"))
     )
     return (
         per_pair.join(members, "student_id")
         .groupBy("group_id", "course_id")
         .agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_students"))
+        .join(_course_ids(gb), "course_id", "left_semi")
         .select(
             "group_id", "course_id",
             F.when(F.col("n") > 0, F.col("total") / F.col("n")).cast("double").alias("avg_grade"),

@@ -96,9 +96,10 @@ def clean_enrolment_links(gb: Gradebook) -> DataFrame:
 
 
 def store_clean_links(links: DataFrame, path: str) -> DataFrame:
-    """Write clean links as student_courses with ids 1..N."""
-    numbered = dense_ids(links, ["student_id", "position"]).select("id", "student_id", "course_id")
-    writers.write_table(numbered, path)
+    """Write clean links as student_courses with ids 1..N; return them with
+    their positions."""
+    numbered = dense_ids(links, ["student_id", "position"])
+    writers.write_table(numbered.select("id", "student_id", "course_id"), path)
     return numbered
 
 
@@ -120,9 +121,10 @@ def group_course_links(gb: Gradebook) -> DataFrame:
 
 
 def store_group_courses(pairs: DataFrame, path: str) -> DataFrame:
-    """Write the group-course pairs as group_courses with ids 1..N."""
-    numbered = dense_ids(pairs, ["group_id", "course_id"]).select("id", "group_id", "course_id")
-    writers.write_table(numbered, path)
+    """Write the group-course pairs as group_courses with ids 1..N; return
+    them with their member counts."""
+    numbered = dense_ids(pairs, ["group_id", "course_id"])
+    writers.write_table(numbered.select("id", "group_id", "course_id"), path)
     return numbered
 
 

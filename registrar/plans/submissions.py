@@ -93,8 +93,14 @@ def apply_winners(course_grades: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def upsert_grade_submissions(feed: DataFrame, gb: Gradebook) -> DataFrame:
-    """course_grades with the feed merged in."""
-    return apply_winners(gb.course_grades, latest_entries(valid_entries(feed, gb)))
+    """course_grades with the feed merged in.
+
+    Whether an entry is valid depends only on its student and course, and a
+    repeated delivery can't change the latest entry, so the feed is reduced to
+    one entry per student and course before anything is looked up.
+    """
+    checked = entry_reason(gb.students, gb.courses, latest_entries(feed))
+    return apply_winners(gb.course_grades, checked.where(F.col("reason").isNull()).drop("reason"))
 
 
 def grade_change_history(feed: DataFrame) -> DataFrame:
