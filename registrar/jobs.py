@@ -1,9 +1,9 @@
 """Every job as a function of (spark, root): read the tables stored under
 ``root`` and return the job's result DataFrame.
 
-Jobs that store tables write below a fresh folder of the checkpoint root
-(``spark.checkpoint.dir``) and return what they computed; the folder is
-never reused, so a job never overwrites data it did not make.
+Jobs that store tables return what they computed.  Those with an ``out``
+argument store it there, where other jobs can read it as their ``root``;
+without one they write to a fresh folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -160,20 +160,15 @@ def ungraded_enrolments(spark: SparkSession, root: str) -> DataFrame:
 
 # Loading and normalisation.
 
-def load_gradebook(spark: SparkSession, root: str) -> DataFrame:
-    """Count every rule's violations and store the tables that pass."""
-    outcome = loading.load_gradebook(_gb(spark, root), scratch_path(spark, "load"))
-    return outcome.violations
+def load_gradebook(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count every rule's violations and store the tables that pass in ``out``."""
+    return loading.load_gradebook(_gb(spark, root), out or scratch_path(spark, "load")).violations
 
 
-def append_student_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Accept intake batches and append them to a students store."""
-    out = scratch_path(spark, "intake")
-    outcome = loading.append_student_intake(
-        read_table(spark, root, "student_intake"), _gb(spark, root),
-        f"{out}/students", f"{out}/rejected_batches",
-    )
-    return outcome.accepted
+def append_student_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accept intake batches and append them to the students stored in ``out``."""
+    return loading.append_student_intake(
+        read_table(spark, root, "student_intake"), _gb(spark, root), out or scratch_path(spark, "intake")).accepted
 
 
 def intake_unknown_courses(spark: SparkSession, root: str) -> DataFrame:
@@ -181,10 +176,10 @@ def intake_unknown_courses(spark: SparkSession, root: str) -> DataFrame:
     return loading.intake_unknown_courses(read_table(spark, root, "student_intake"), _gb(spark, root))
 
 
-def normalise_enrolments(spark: SparkSession, root: str) -> DataFrame:
+def normalise_enrolments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the enrolment link table, check it, and store the normalised
-    gradebook if every rule passes."""
-    return normalise.normalise_enrolments(_gb(spark, root), scratch_path(spark, "normalise")).links
+    gradebook in ``out`` if every rule passes.  The reports can read it there."""
+    return normalise.normalise_enrolments(_gb(spark, root), out or scratch_path(spark, "normalise")).links
 
 
 def clean_enrolment_links(spark: SparkSession, root: str) -> DataFrame:

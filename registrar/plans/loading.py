@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from registrar.functions.text import cut_to_limit, trimmed_length
 from registrar.operators.keys import dense_ids
 from registrar.plans.checks import rule_violation_counts
+from registrar.session import checkpoint_root
 from registrar.sources import schemas, writers
-from registrar.sources.tables import Gradebook
+from registrar.sources.tables import Gradebook, path_exists, table_path
 
 
 @dataclass
@@ -51,7 +52,7 @@ def load_gradebook(gb: Gradebook, out_dir: str) -> LoadOutcome:
         if table in failing:
             rejected.append(table)
             continue
-        path = f"{out_dir}/{table}"
+        path = table_path(out_dir, table)
         writers.write_table(_cut_passing_values(gb.table(table), table), path)
         written[table] = path
     return LoadOutcome(counts, written, rejected)
@@ -132,19 +133,42 @@ def intake_unknown_courses(intake: DataFrame, gb: Gradebook) -> DataFrame:
     )
 
 
-def append_student_intake(
-    intake: DataFrame, gb: Gradebook, students_store: str, rejections_path: str
-) -> IntakeOutcome:
-    """Check every batch, then append accepted lines to the students store
-    and write the rejected batches with the rules they failed."""
-    outcome = accept_intake(intake, gb.students, gb.study_groups)
-    accepted = outcome.accepted.checkpoint(eager=True)
-    writers.write_table(outcome.rejected_batches, rejections_path)
-    accepted.select(*[f.name for f in schemas.STUDENTS.fields]).write.mode("append").parquet(
-        students_store
-    )
-    return IntakeOutcome(accepted, outcome.rejected_batches)
+def append_student_intake(intake: DataFrame, gb: Gradebook, out_dir: str) -> IntakeOutcome:
+    """Check every batch, then append accepted lines to the students in ``out_dir``.
 
+    The first run starts that table with the gradebook's students.  Accepted
+    lines are recorded with their ids before they are appended, so a later run
+    gives them the same ids, appends only what is missing, and so also finishes
+    a run that was stopped.  ``rejected_batches`` there has the rules failed by
+    the batches of the last run.
+    """
+    spark = intake.sparkSession
+    checkpoint_root(spark)
+    store, record = table_path(out_dir, "students"), f"{out_dir}/accepted_lines"
+    columns = schemas.STUDENTS.names
+    if not path_exists(spark, store):
+        writers.write_export(gb.students, store)
+
+    def append_missing() -> None:
+        stored = spark.read.schema(schemas.STUDENTS).parquet(store)
+        missing = spark.read.parquet(record).select(*columns).join(stored.select("id"), "id", "left_anti")
+        missing.select(*columns).checkpoint(eager=True).write.mode("append").parquet(store)
+
+    fresh = intake
+    if path_exists(spark, record):
+        append_missing()
+        fresh = intake.join(spark.read.parquet(record).select("intake_id"), "intake_id", "left_anti")
+    students = spark.read.schema(schemas.STUDENTS).parquet(store)
+    outcome = accept_intake(fresh, students, gb.study_groups)
+    accepted = outcome.accepted.checkpoint(eager=True)
+    writers.write_export(outcome.rejected_batches, f"{out_dir}/rejected_batches")
+    if not path_exists(spark, record):
+        writers.write_export(accepted, record)
+    elif not accepted.isEmpty():
+        writers.write_export(spark.read.parquet(record).unionByName(accepted), record)
+    append_missing()
+    known = spark.read.parquet(record).join(intake.select("intake_id"), "intake_id", "left_semi")
+    return IntakeOutcome(known.select(*accepted.columns), spark.read.parquet(f"{out_dir}/rejected_batches"))
 
 
 INTAKE_UNKNOWN_COURSES_SQL = """

@@ -19,7 +19,7 @@ from registrar.functions.arrays import enrolment_rows, valid_enrolments
 from registrar.operators import integrity
 from registrar.operators.keys import dense_ids
 from registrar.sources import schemas, writers
-from registrar.sources.tables import Gradebook, drop_columns
+from registrar.sources.tables import Gradebook, drop_columns, table_path
 
 
 def enrolment_links(gb: Gradebook) -> DataFrame:
@@ -77,12 +77,12 @@ def normalise_enrolments(gb: Gradebook, out_dir: str) -> NormaliseOutcome:
         writers.write_table(names, f"{out_dir}/rejected/repeated_names")
         return outcome
     spark = gb.courses.sparkSession
-    writers.write_table(links, f"{out_dir}/student_courses")
-    writers.write_empty(spark, "group_courses", f"{out_dir}/group_courses")
-    writers.write_clustered_by_group(drop_columns(gb.students, "courses_ids"), f"{out_dir}/students")
-    writers.write_table(drop_columns(gb.study_groups, "students_ids"), f"{out_dir}/study_groups")
-    writers.write_table(gb.courses, f"{out_dir}/courses")
-    writers.write_table(gb.course_grades, f"{out_dir}/course_grades")
+    writers.write_table(links, table_path(out_dir, "student_courses"))
+    writers.write_empty(spark, "group_courses", table_path(out_dir, "group_courses"))
+    writers.write_clustered_by_group(drop_columns(gb.students, "courses_ids"), table_path(out_dir, "students"))
+    writers.write_table(drop_columns(gb.study_groups, "students_ids"), table_path(out_dir, "study_groups"))
+    writers.write_table(gb.courses, table_path(out_dir, "courses"))
+    writers.write_table(gb.course_grades, table_path(out_dir, "course_grades"))
     outcome.written = True
     return outcome
 

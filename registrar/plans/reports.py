@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.arrays import enrolment_rows
 from registrar.operators.peers import beats_all_peers, group_members
 from registrar.session import checkpoint_root
 from registrar.sources.tables import Gradebook
@@ -125,7 +124,7 @@ def course_average_grade(gb: Gradebook) -> DataFrame:
 def course_enrolment_count(gb: Gradebook) -> DataFrame:
     """Enrolments per course name, graded or not, repeats included."""
     per_course = (
-        enrolment_rows(gb.students)
+        gb.enrolments()
         .where(F.col("course_id").isNotNull())
         .groupBy("course_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -151,7 +150,7 @@ def grades_above_all_peers(gb: Gradebook) -> DataFrame:
     students = gb.students.join(
         gb.study_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi"
     )
-    enrolled = enrolment_rows(students).select("student_id", "course_id")
+    enrolled = gb.enrolments()
     grades = gb.course_grades.select("student_id", "course_id", "grade")
     courses = gb.courses.select(F.col("id").alias("course_id"), "name")
     # Each grade row meets each copy of its enrolment: repeats multiply.

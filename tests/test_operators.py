@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from registrar.operators.blocks import pairs_within
 from registrar.operators.ordered import pin_ranges, position_and_previous
 from registrar.operators.ranking import percent_rank_within, top_k
 from registrar.operators.sessions import sessions
@@ -90,3 +92,14 @@ def test_rank_ops_match_pandas(spark):
     pdf["pct"] = (lower / (n - 1)).where(n > 1, 0.0)
     merged = pct.merge(pdf, on="s", suffixes=("", "_want"))
     assert ((merged.pct - merged.pct_want).abs() < 1e-12).all() and len(merged) == len(pdf)
+
+
+def test_pairs_of_one_large_group_are_spread(spark):
+    left = spark.range(300).selectExpr("IF(id < 280, 1, id) AS g", "id AS a")
+    right = left.selectExpr("g", "a AS b").where("b % 3 > 0")
+    pairs = pairs_within(left, right, "g", "a", "b", block=20)
+    expected = {tuple(r) for r in left.join(right, "g").select("g", "a", "b").collect()}
+    found = [tuple(r) for r in pairs.select("g", "a", "b").collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    tasks = [r[0] for r in pairs.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert max(tasks) < sum(tasks) / 4

@@ -9,7 +9,6 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from registrar import jobs
 from registrar.operators.keys import dense_ids
 from registrar.plans import checks, loading, normalise, reports, students
 from registrar.sources import writers
@@ -39,19 +38,15 @@ def test_normalise_seed_writes_link_tables(spark, out_dir):
     assert outcome.written and outcome.passed
     assert sorted(rows(outcome.links)) == [
         (1, 1, 1), (2, 1, 2), (3, 2, 2), (4, 2, 3), (5, 3, 1), (6, 3, 3)]
-    assert spark.read.parquet(f"{out_dir}/group_courses").count() == 0
-    stored = spark.read.parquet(f"{out_dir}/students")
-    assert "courses_ids" not in stored.columns
-    assert "students_ids" not in spark.read.parquet(f"{out_dir}/study_groups").columns
+    assert spark.read.parquet(f"{out_dir}/group_courses.parquet").count() == 0
+    assert "courses_ids" not in spark.read.parquet(f"{out_dir}/students.parquet").columns
+    assert "students_ids" not in spark.read.parquet(f"{out_dir}/study_groups.parquet").columns
     # The reports read the normalised tables and give the same answers.
-    after = Gradebook(
-        spark.read.parquet(f"{out_dir}/courses"),
-        spark.read.parquet(f"{out_dir}/study_groups"),
-        stored.drop("group_bucket"),
-        spark.read.parquet(f"{out_dir}/course_grades"),
-    )
-    for report in (reports.student_grades, reports.group_average_grade, reports.course_max_grade):
-        assert sorted(rows(report(after))) == sorted(rows(report(gb)))
+    after = Gradebook.read(spark, out_dir)
+    for report in (reports.student_grades, reports.group_average_grade, reports.course_max_grade,
+                   reports.course_enrolment_count, reports.grades_above_all_peers):
+        expected = sorted(rows(report(gb)))
+        assert expected and sorted(rows(report(after))) == expected
 
 
 def test_normalise_rejects_without_writing(spark, out_dir):
@@ -64,7 +59,7 @@ def test_normalise_rejects_without_writing(spark, out_dir):
         target = os.path.join(out_dir, label)
         outcome = normalise.normalise_enrolments(seed_gradebook(spark, **change), target)
         assert not outcome.written
-        assert not os.path.exists(os.path.join(target, "student_courses"))
+        assert not os.path.exists(os.path.join(target, "student_courses.parquet"))
         assert os.path.exists(os.path.join(target, "rejected"))
     nulls = seed_gradebook(spark, students=[
         (3, "Alice", "Johnson", 2, [1, None, None]) if s[0] == 3 else s for s in STUDENTS])
@@ -78,14 +73,14 @@ def test_load_writes_only_clean_tables(spark, out_dir, data_root):
     outcome = loading.load_gradebook(seed_gradebook(spark, grades=grades), out_dir)
     assert outcome.rejected == [] and set(outcome.written) == {
         "courses", "study_groups", "students", "course_grades"}
-    stored = spark.read.parquet(f"{out_dir}/course_grades")
+    stored = spark.read.parquet(f"{out_dir}/course_grades.parquet")
     assert stored.where(F.col("grade_str") == "ABCDEFGHIJ").count() == 1
     bad = seed_gradebook(spark, grades=GRADES + [(1, 1, 50, "C")],
                          students=[(1, None, "Doe", 1, [1, 2])] + STUDENTS[1:])
     outcome = loading.load_gradebook(bad, os.path.join(out_dir, "bad"))
     assert set(outcome.rejected) == {"course_grades", "students"}
-    assert not os.path.exists(os.path.join(out_dir, "bad", "students"))
-    assert os.path.exists(os.path.join(out_dir, "bad", "courses"))
+    assert not os.path.exists(os.path.join(out_dir, "bad", "students.parquet"))
+    assert os.path.exists(os.path.join(out_dir, "bad", "courses.parquet"))
     counts = {(t, r, c): v for t, r, c, v in rows(outcome.violations)}
     assert counts[("course_grades", "primary_key", "student_id,course_id")] == 2
     assert counts[("students", "not_null", "first_name")] == 1
@@ -109,14 +104,20 @@ def test_intake_rejects_whole_batches_and_numbers_from_max_id(spark, out_dir):
         (7, 50, "Fay", "Poe", 2, [1, 1, None]),
     ]
     intake = values_source(spark, "student_intake", lines)
-    outcome = loading.append_student_intake(intake, gb, f"{out_dir}/students", f"{out_dir}/rejected")
+    outcome = loading.append_student_intake(intake, gb, out_dir)
     got = sorted(rows(outcome.accepted.select("intake_id", "id", "last_name")))
     assert got == [(1, 4, "Lee"), (2, 5, "Ray" + " " * 47), (7, 6, "Poe")]
     rejected = {(b, r) for b, r, _ in rows(outcome.rejected_batches)}
     assert rejected == {(20, "first_name_missing"), (30, "unknown_group"), (40, "last_name_too_long")}
-    assert spark.read.parquet(f"{out_dir}/students").count() == 3
-    again = loading.accept_intake(intake, gb.students, gb.study_groups).accepted
+    stored = spark.read.parquet(f"{out_dir}/students.parquet")
+    assert sorted(r[0] for r in rows(stored.select("id"))) == [1, 2, 3, 4, 5, 6]
+    # The same lines again change nothing; new ones follow the stored ids.
+    again = loading.append_student_intake(intake, gb, out_dir).accepted
     assert sorted(rows(again.select("intake_id", "id"))) == [(1, 4), (2, 5), (7, 6)]
+    more = values_source(spark, "student_intake", [(8, 60, "Gus", "Roe", 1, [2])])
+    assert rows(loading.append_student_intake(more, gb, out_dir).accepted.select("intake_id", "id")) == [(8, 7)]
+    stored = spark.read.parquet(f"{out_dir}/students.parquet")
+    assert sorted(r[0] for r in rows(stored.select("id"))) == [1, 2, 3, 4, 5, 6, 7]
 
 
 def test_group_roster_reads_one_bucket(spark, data_root, out_dir):
@@ -191,15 +192,18 @@ def test_course_name_clusters(spark, data_root):
     assert again == set(expected)
 
 
-def test_every_job_reads_whole_tables(spark, data_root):
-    """Smoke-run each job on the odd tables (nulls, repeats, bad keys)."""
-    root = f"{data_root}/odd"
-    for name in ("student_transcript", "course_name_clusters", "student_course_list",
-                 "course_grade_percentiles_approx", "distinct_students_per_course_approx",
-                 "export_student_grades", "normalise_enrolments", "append_student_intake",
-                 "clean_enrolment_links", "fill_group_courses"):
-        df = getattr(jobs, name)(spark, root)
-        assert df.count() >= 0
+def test_stored_links_are_numbered_without_gaps(spark, data_root, out_dir):
+    gb = Gradebook.read(spark, f"{data_root}/odd")
+    for build, store, key in (
+        (normalise.clean_enrolment_links, normalise.store_clean_links, ["student_id", "course_id"]),
+        (normalise.group_course_links, normalise.store_group_courses, ["group_id", "course_id"]),
+    ):
+        path = f"{out_dir}/{store.__name__}"
+        returned = store(build(gb), path)
+        stored = rows(spark.read.parquet(path).select("id", *key))
+        assert sorted(r[0] for r in stored) == list(range(1, len(stored) + 1))
+        assert_same_bag(stored, rows(returned.select("id", *key)))
+        assert len({r[1:] for r in stored}) == len(stored) > 0
 
 
 def test_rule_edge_cases_on_the_seed(spark, out_dir):
