@@ -1,88 +1,128 @@
 """Delete passages that repeat an earlier passage, found by winnowing.
 
-A text is cut into lines, and lines into sentences.  Every stretch of
-consecutive pieces that is at least ``min_chars`` long names one fingerprint:
-its piece with the smallest hash.  Two texts that share a stretch choose the
-same piece in both, so only stretches around fingerprints that occur in more
-than one place are compared.  Overlapping equal stretches extend a match to
-both sides of the fingerprint.  The first occurrence stays, by document id
-and then position; later ones are deleted.
+A text is cut into pieces: its words, the long ones in parts.  A passage is
+any run of pieces of at least ``min_chars`` characters, wherever it begins
+and ends.  Every window of as many pieces as the shortest passage can have
+names one fingerprint: its run of half that many pieces with the smallest
+hash.  Two texts that share a passage choose the same runs in it, so only
+parts of texts whose fingerprints occur in more than one place are compared.
+There the shortest passages from each piece on, and up to each piece, are
+looked up; together they cover a longer one from its first piece to its last.
+The first occurrence stays, by document id and then position; later ones are
+deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.common import read_table, stored
 
-#: Marks the cuts in a text for a moment.  An edited text loses this control
-#: character if it held any.
-_CUT = "\x01"
-#: About twenty words; shorter repeats are too common to call copied.
+#: About twenty words; shorter repeats are too common to call copied.  Each
+#: blank or cut between two pieces counts as one character.
 MIN_CHARS = 120
+#: Longer words are cut, so that every passage has several pieces.
+PIECE_CHARS = 8
+
+_BLANK = r"\x20\x09-\x0D"
+_PIECE = f"[^{_BLANK}]{{1,{PIECE_CHARS}}}"
+
+
+def _found(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
-def _pieces(text: Column) -> Column:
-    for end in ("\n", ". "):
-        text = F.replace(text, F.lit(end), F.lit(end + _CUT))
-    return F.split(text, _CUT)
-
-
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """For every piece the shortest stretch from it on of ``min_chars``."""
-    lines = docs.select("id", "text_hash", F.posexplode(_pieces(F.col("text"))).alias("piece", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\n"))).where("line <> ''").select(
-        "id", "text_hash", "piece", F.xxhash64("line").alias("hash"), F.length("line").cast("long").alias("chars"))
-    document = Window.partitionBy("id", "text_hash")
-    # Rows that repeat in full have their pieces side by side: one of each is
-    # taken, and lengths are summed over one copy.
-    by_piece = document.orderBy("piece")
-    lines = lines.select(
-        "*", F.row_number().over(by_piece).alias("place"), F.sum("chars").over(by_piece).alias("total"),
-        F.count("*").over(by_piece.rangeBetween(Window.currentRow, Window.currentRow)).alias("copies"),
-    ).where("(place - 1) % copies = 0").withColumn("begin", F.expr("total div copies - chars"))
-    stretch = document.orderBy("begin").rangeBetween(Window.currentRow, min_chars - 1)
-    least = F.min(F.struct("hash", "piece")).over(stretch)
-    found = lines.select(
-        "id", "text_hash", "piece", F.max("piece").over(stretch).alias("last"), least.alias("least"),
-        F.xxhash64(F.collect_list("hash").over(stretch)).alias("content"),
-        (F.max(F.col("begin") + F.col("chars")).over(stretch) - F.col("begin")).alias("chars"),
-    ).where(F.col("chars") >= min_chars)
-    # Half of the bits tell the fingerprint, so equal contents imply it.
-    both = F.shiftleft(F.shiftright("least.hash", 32), 32).bitwiseOR(F.shiftrightunsigned("content", 32))
-    named = F.coalesce(F.lag("least.piece").over(document.orderBy("piece")), F.lit(-1))
-    return found.select("id", "text_hash", "piece", "last", both.alias("content"),
-                        (F.col("least.piece") != named).alias("new"))
+def _combined(df: DataFrame, name: str, span: int, join: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each element of an array by ``span`` elements from it on,
+    joined; runs double in length from step to step."""
+    reach = 1
+    while reach < span:
+        step = min(reach, span - reach)
+        n = F.greatest(F.size(name) - step, F.lit(0))
+        df = df.withColumn(name, F.zip_with(F.slice(name, 1, n), F.slice(name, step + 1, n), join))
+        reach += step
+    return df
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Unite ranges of pieces of a document that overlap or touch, as one
+    array ``ranges`` for each document."""
+    along = Window.partitionBy("document").orderBy("first")
+    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.select("document", "first", "last", reached.alias("reached")).withColumn(
+        "run", F.sum(F.when(F.col("first") <= F.col("reached") + 1, 0).otherwise(1)).over(along))
+    runs = runs.groupBy("document", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return runs.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+
+
+def _shared_ranges(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The parts of documents that can hold a passage found elsewhere."""
+    window = -(-(min_chars + 1) // (PIECE_CHARS + 1))
+    run = (window + 1) // 2
+    choices = window - run + 1
+    marks = docs.select("document", F.transform(_found(F.col("text"), _PIECE), lambda p: F.xxhash64(p)).alias("marks"))
+    marks = _combined(marks, "marks", run, lambda a, b: F.xxhash64(a, b))
+    marks = _combined(marks, "marks", choices, lambda a, b: F.least(a, b))
+    # Neighbouring windows with one fingerprint are one place.
+    starts = F.filter(F.transform("marks", lambda m, i: F.when(
+        (i == 0) | (m != F.get("marks", F.greatest(i - 1, F.lit(0)))), i)), lambda i: i.isNotNull())
+    marks = marks.withColumn("starts", starts)
+    places = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.struct(
+        F.get("marks", a).alias("mark"), a.alias("first"), (F.coalesce(b, F.size("marks")) - 1).alias("final")))
+    places = stored(marks.select("document", F.explode(places).alias("place")).select("document", "place.*"), "marks")
+    # So many windows in a row choose one run only if it repeats at once.
+    times = F.when(F.col("final") - F.col("first") >= choices, 2).otherwise(1)
+    shared = places.groupBy("mark").agg(F.sum(times).alias("times")).where("times > 1").select("mark")
+    near = places.join(shared, "mark", "left_semi")
+    return _merged(near.select("document", "first", (F.col("final") + window - 1).alias("last")))
+
+
+def _passages(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest passages from each piece on and up to each piece, in
+    the parts of documents that can share one."""
+    pieces = _found(F.col("text"), _PIECE)
+    parts = docs.join(_shared_ranges(docs, min_chars), "document").select("id", "document", "ranges", pieces.alias("pieces"))
+    part = F.transform("ranges", lambda r: F.struct(
+        r["first"].alias("begin"), r["last"].alias("end"),
+        F.array_join(F.slice("pieces", r["first"] + 1, r["last"] - r["first"] + 1), " ").alias("part")))
+    parts = parts.select("id", "document", F.explode(part).alias("part")).select("id", "document", "part.*")
+    shortest = f"(?s)(?<![^ ])(?=([^ ].{{{min_chars - 1}}}[^ ]*))"
+    blanks = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
+    passage = lambda p: F.struct(F.xxhash64(p).alias("content"), blanks(p).alias("more"))
+    # Read backwards, a passage from a piece on is one up to that piece.
+    both = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), read.alias("part"))
+                               for back, read in ((False, F.col("part")), (True, F.reverse("part")))]))
+    rows = parts.select("id", "document", "begin", "end", both.alias("read")).select(
+        "id", "document", "begin", "end", "read.back",
+        F.posexplode(F.transform(_found(F.col("read.part"), shortest, 1), passage)).alias("at", "passage"))
+    more = F.col("passage.more")
+    first = F.when(F.col("back"), F.col("end") - F.col("at") - more).otherwise(F.col("begin") + F.col("at"))
+    return rows.select("id", "document", "passage.content", first.alias("first"), (first + more).alias("last"))
+
+
+def _document(key: str, text: str) -> Column:
+    return F.xxhash64(key, text)
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                       min_chars: int = MIN_CHARS) -> DataFrame:
     """Which pieces of which documents repeat an earlier passage.
 
-    One row per document that has any: ``id``, ``text_hash`` (xxhash64 of the
-    text) and ``repeats``, an array of first and last piece numbers.
+    One row per document that has any: ``document`` (xxhash64 of id and
+    text) and ``ranges``, an array of first and last piece numbers.
     """
-    docs = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    stretches = stored(_stretches(docs, min_chars), "stretches")
-    fingerprint = F.shiftright("content", 32).cast("int").alias("fingerprint")
-    # Neighbouring stretches with one fingerprint count as one place.
-    shared = stretches.where("new").groupBy(fingerprint).count().where("count > 1").select("fingerprint")
-    near = stretches.select("id", "text_hash", "piece", "last", "content", fingerprint).join(
-        shared, "fingerprint", "left_semi").drop("fingerprint")
-    first = near.groupBy("content").agg(
-        F.min(F.struct("id", "text_hash", "piece", "last")).alias("first"), F.count("*").alias("times"),
-    ).where("times > 1").select("content", "first")
+    docs = docs.select(F.col(key).alias("id"), _document(key, text).alias("document"), F.col(text).alias("text"))
+    passages = stored(_passages(docs, min_chars), "passages")
+    earliest = passages.groupBy("content").agg(
+        F.min(F.struct("id", "document", "first", "last")).alias("earliest"), F.count("*").alias("times"),
+    ).where("times > 1").select("content", "earliest")
     # A passage doesn't repeat itself where it overlaps its own first place.
-    later = near.join(first, "content").where(
-        ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-          & (F.col("piece") <= F.col("first.last"))))
-    along = Window.partitionBy("id", "text_hash").orderBy("piece")
-    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    runs = later.select("id", "text_hash", "piece", "last", reached.alias("reached")).withColumn(
-        "run", F.sum(F.when(F.col("piece") <= F.col("reached") + 1, 0).otherwise(1)).over(along))
-    runs = runs.groupBy("id", "text_hash", "run").agg(F.min("piece").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeats"))
+    later = passages.join(earliest, "content").where(
+        (F.col("document") != F.col("earliest.document")) | (F.col("first") > F.col("earliest.last")))
+    return _merged(later)
 
 
 def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -94,14 +134,15 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
     stay as they are.  Rows that repeat in full count as one document and
     get the same edits; null ids come first.
     """
-    found = repeated_passages(docs, text, key, min_chars)
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"))
-    joined = rows.join(
-        found.withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"}),
-        F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")
-    kept = F.array_join(F.filter(
-        _pieces(F.col("row")[text]),
-        lambda _, i: ~F.exists("repeats", lambda r: (i >= r["first"]) & (i <= r["last"]))), "")
+    found = repeated_passages(docs, text, key, min_chars).withColumnRenamed("ranges", "repeats")
+    rows = docs.select(F.struct("*").alias("row"), _document(key, text).alias("document"))
+    joined = rows.join(found, "document", "left")
+    # A piece takes the blanks after it along, the first also those before.
+    pieces = _found(F.col("row")[text], f"[{_BLANK}]*{_PIECE}[{_BLANK}]*")
+    bounds = F.concat(F.array(F.lit(-1)), F.transform("repeats", lambda r: r["last"]))
+    kept = F.array_join(F.transform(bounds, lambda last, i: F.array_join(F.slice(
+        "pieces", last + 2, F.coalesce(F.get("repeats", i)["first"], F.size("pieces")) - last - 1), "")), "")
+    joined = joined.withColumn("pieces", F.when(F.col("repeats").isNotNull(), pieces))
     new = F.when(F.col("repeats").isNull(), F.col("row")[text]).otherwise(kept)
     columns = [new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     return joined.select(F.struct(*columns).alias("row"), "repeats")
@@ -109,7 +150,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """The documents without repeated passages: ``doc_id``, ``text`` and the
-    deleted ``repeats`` as first and last piece (line or sentence) numbers."""
+    deleted ``repeats`` as first and last piece numbers."""
     return without_repeats(read_table(spark, root, "documents")).select("row.doc_id", "row.text", "repeats")
 
 

@@ -22,6 +22,14 @@ def test_inner_part_of_a_passage_inside_a_line(spark):
     assert got[0] == a and inner[:60] not in got[1] and got[1].startswith(b[:40])
 
 
+def test_passages_that_begin_and_end_inside_sentences(spark):
+    cut = " ".join(words(1, 25)) + ". " + " ".join(words(2, 26))
+    a, b, c, d = (" ".join(words(s, 15)) for s in (20, 30, 40, 50))
+    docs = documents(spark, [f"{a} {cut} {b}. ", f"{c} {cut} {d}. ", f"{d[:9]}\n{cut}"])
+    got = texts(without_repeats(docs))
+    assert got == {0: f"{a} {cut} {b}. ", 1: f"{c} {d}. ", 2: f"{d[:9]}\n"}
+
+
 def test_copies_and_repeats_in_one_text(spark):
     line = " ".join(words(7, 30)) + "\n"
     docs = documents(spark, [line * 5, line, "short\nshort\n", "short\n"])
