@@ -1,7 +1,8 @@
 """Judge URLs by the path templates of their host.
 
 The paths of a host form a tree of segments.  Where a node has many different
-children, they vary freely (numbers, slugs) and become one wildcard.  Each
+children, those that vary freely (numbers, and slugs with few pages below)
+become one wildcard, while sections with many pages keep their names.  Each
 path so maps to a template.  Templates of a host whose labelled shares of
 good pages don't differ by more than chance are merged, and merged templates
 with too small a smoothed share of good pages are rejected.
@@ -16,12 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrar.llm.common import read_table
+from registrar.llm.common import read_table, stored
 
-#: Levels of the tree; deeper segments count as one.
+#: Levels of the tree that are walked before the result is stored.
 LEVELS = 4
-#: So many different children of a node, or more, become a wildcard.
+#: A node with so many different children, or more, has a wildcard.
 VARIED = 8
+#: A child with so many different paths, or more, is a section of its own.
+SECTION = 8
 #: Neighbouring shares this many standard errors apart stay separate.
 APART = 2.0
 #: Labels that the smoothing adds at the overall share, and the least share.
@@ -60,17 +63,31 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows of distinct (host, path)."""
-    rest = F.split(F.regexp_replace("path", "^/", ""), "/", LEVELS)
+    rest = F.split(F.regexp_replace("path", "^/", ""), "/")
     tree = urls.withColumns({"segments": rest, "template": F.lit("")})
-    for level in range(LEVELS):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        node = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").count()
-        varied = node.groupBy("host", "template").count().where(F.col("count") >= VARIED).select(
-            "host", "template", F.lit("*").alias("wildcard"))
-        tree = tree.join(varied, ["host", "template"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("wildcard", "segment")))).drop("wildcard")
-    return tree.drop("segments", "segment")
+    found, depth = None, 0
+    while found is None or not tree.isEmpty():
+        for level in range(depth, depth + LEVELS):
+            tree = _next_level(tree, level)
+        depth += LEVELS
+        tree = stored(tree, "templates")
+        ended = tree.where(F.size("segments") <= depth).drop("segments")
+        found = ended if found is None else found.union(ended)
+        tree = tree.where(F.size("segments") > depth)
+    return found
+
+
+def _next_level(tree: DataFrame, level: int) -> DataFrame:
+    """Append each path's segment of this level, or a wildcard."""
+    tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+    children = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("paths"))
+    free = (F.col("paths") < SECTION) | F.col("segment").rlike("^[0-9]+$")
+    varied = children.groupBy("host", "template").count().where(F.col("count") >= VARIED)
+    wild = children.where(free).join(varied, ["host", "template"], "left_semi").select(
+        "host", "template", "segment", F.lit("*").alias("wildcard"))
+    return tree.join(wild, ["host", "template", "segment"], "left").withColumn(
+        "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
+            F.concat("template", F.lit("/"), F.coalesce("wildcard", "segment")))).drop("wildcard", "segment")
 
 
 def rejected_templates(templates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-from registrar.llm.url_templates import RULES, judge_urls, page_verdicts
+from registrar.llm.url_templates import RULES, Rule, judge_urls, page_verdicts
 
 
 def judged(spark, urls, **more):
@@ -18,13 +18,27 @@ def test_rules_hosts_and_paths(spark):
 
 
 def test_templates_are_learned_from_labelled_pages(spark):
-    # The varied first segment becomes a wildcard, and nearly all labelled
-    # pages below it are bad.
+    # Slugs become a wildcard, and all labelled pages among them are bad.
+    rules = [Rule("s.net", "/a/buy", "block")]
+    urls = [f"http://s.net/a/{slug}{i}" for i in range(20) for slug in ("buy", "get")] + ["http://o.org/a/get1"]
+    got = judged(spark, urls, rules=rules)
+    assert {r.template for r in got.values() if r.host == "s.net"} == {"/a/*"}
+    assert all(r.verdict == "block" for r in got.values() if r.host == "s.net") and got[40].verdict == "allow"
+
+
+def test_sections_keep_their_names_beside_many_others(spark):
     rules = [r for r in RULES if r.host == "net"]
-    urls = [f"http://s.net/{lang}/{i}" for i in range(20) for lang in ("es", "fr", f"t{i}")] + ["http://o.org/t1/1"]
+    urls = [f"http://s.net/{part}/{i}" for i in range(20) for part in ("es", "fr", "news", f"t{i}")]
+    got = judged(spark, urls, rules=rules)
+    assert {r.template for r in got.values()} == {"/es/*", "/fr/*", "/news/*", "/*/*"}
+    assert {r.path.split("/")[1] for r in got.values() if r.verdict == "block"} == {"es", "fr"}
+
+
+def test_deep_branches_are_told_apart(spark):
+    rules = [Rule("s.net", "/a/b/c/d/e/bad/x", "block")]
+    urls = [f"http://s.net/a/b/c/d/e/{part}/{page}{i}" for i in range(10) for part in ("bad", "good") for page in "xy"]
     got = judged(spark, urls, rules=rules)
-    assert {r.template for r in got.values() if r.host == "s.net"} == {"/*/*"}
-    assert all(r.verdict == "block" for r in got.values() if r.host == "s.net") and got[60].verdict == "allow"
+    assert {(r.template, r.verdict) for r in got.values()} == {("/a/b/c/d/e/bad/*", "block"), ("/a/b/c/d/e/good/*", "allow")}
 
 
 def test_all_pages_and_empty_tables(spark, data_root):
