@@ -35,6 +35,12 @@ def _found(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even if a lambda reads it
+    for every element of another array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _combined(df: DataFrame, name: str, span: int, join: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace each element of an array by ``span`` elements from it on,
     joined; runs double in length from step to step."""
@@ -83,12 +89,11 @@ def _shared_ranges(docs: DataFrame, min_chars: int) -> DataFrame:
 def _passages(docs: DataFrame, min_chars: int) -> DataFrame:
     """The shortest passages from each piece on and up to each piece, in
     the parts of documents that can share one."""
-    pieces = _found(F.col("text"), _PIECE)
-    parts = docs.join(_shared_ranges(docs, min_chars), "document").select("id", "document", "ranges", pieces.alias("pieces"))
-    part = F.transform("ranges", lambda r: F.struct(
+    part = _once(_found(F.col("text"), _PIECE), lambda pieces: F.transform("ranges", lambda r: F.struct(
         r["first"].alias("begin"), r["last"].alias("end"),
-        F.array_join(F.slice("pieces", r["first"] + 1, r["last"] - r["first"] + 1), " ").alias("part")))
-    parts = parts.select("id", "document", F.explode(part).alias("part")).select("id", "document", "part.*")
+        F.array_join(F.slice(pieces, r["first"] + 1, r["last"] - r["first"] + 1), " ").alias("part"))))
+    parts = docs.join(_shared_ranges(docs, min_chars), "document").select("id", "document", F.explode(part).alias("part"))
+    parts = parts.select("id", "document", "part.*")
     shortest = f"(?s)(?<![^ ])(?=([^ ].{{{min_chars - 1}}}[^ ]*))"
     blanks = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
     passage = lambda p: F.struct(F.xxhash64(p).alias("content"), blanks(p).alias("more"))
@@ -139,10 +144,9 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
     joined = rows.join(found, "document", "left")
     # A piece takes the blanks after it along, the first also those before.
     pieces = _found(F.col("row")[text], f"[{_BLANK}]*{_PIECE}[{_BLANK}]*")
-    bounds = F.concat(F.array(F.lit(-1)), F.transform("repeats", lambda r: r["last"]))
-    kept = F.array_join(F.transform(bounds, lambda last, i: F.array_join(F.slice(
-        "pieces", last + 2, F.coalesce(F.get("repeats", i)["first"], F.size("pieces")) - last - 1), "")), "")
-    joined = joined.withColumn("pieces", F.when(F.col("repeats").isNotNull(), pieces))
+    ends = F.concat(F.array(F.lit(-1)), F.transform("repeats", lambda r: r["last"]))
+    kept = _once(pieces, lambda p: F.array_join(F.transform(ends, lambda end, i: F.array_join(
+        F.slice(p, end + 2, F.coalesce(F.get("repeats", i)["first"], F.size(p)) - end - 1), "")), ""))
     new = F.when(F.col("repeats").isNull(), F.col("row")[text]).otherwise(kept)
     columns = [new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     return joined.select(F.struct(*columns).alias("row"), "repeats")

@@ -48,3 +48,10 @@ def test_odd_rows(spark):
     assert texts(without_repeats(same)) == {0: line, 1: line}  # one document, twice
     assert without_repeats(docs.limit(0)).count() == 0
     assert drop_repeats(spark, docs, "").columns == docs.columns
+
+
+def test_full_copies_leave_no_short_end(spark):
+    text = " ".join(words(1, 40)) + ". Short end. Of it."
+    docs = documents(spark, [text, text, text + " " + " ".join(words(2, 5))])
+    left = {r.id: r.text for r in drop_repeats(spark, docs, "").collect()}
+    assert left == {0: text, 2: " ".join(words(2, 5))}
