@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.session import scratch_path
 
@@ -43,6 +44,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A key is common if it holds more than this share of the rows, so there are
+#: at most 1 / COMMON_SHARE common keys.
+COMMON_SHARE = 0.001
+
+
+def join_found(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``found``, which has one row for each key.
+
+    The few common keys are broadcast, so that the rows of one key never have
+    to meet in one task.  ``rows`` is read several times.
+    """
+    least = int(rows.count() * COMMON_SHARE)
+    common = rows.groupBy(key).count().where(F.col("count") > least).select(key)
+    common = found.join(F.broadcast(common), key).withColumn("__common", F.lit(True))
+    near = rows.join(F.broadcast(common), key, "left")
+    rest = near.where("__common IS NULL").select(*rows.columns).join(found, key, "left")
+    columns = [*rows.columns, *[c for c in found.columns if c != key]]
+    return near.where("__common").select(*columns).unionAll(rest.select(*columns))
+
+
 class Words(NamedTuple):
     """Lower-cased (A-Z) bytes of texts with the places of their words."""
 
@@ -97,3 +118,10 @@ def word_hashes(words: Words) -> np.ndarray:
 
 #: A random number for each byte.
 BYTE_HASH = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
+
+
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of the rows of two whole-number arrays; floats
+    are used where they are exact."""
+    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(a.shape[1], 1)
+    return (a.astype(float) @ b.T.astype(float)).astype(np.int64) if most < 2**53 else a @ b.T
