@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.plans import (
-    checks, courses, loading, models, normalise, reports, students, submissions,
+    checks, courses, intake, loading, models, normalise, repair, reports, students, submissions, timetable,
 )
 from registrar.session import scratch_path
 from registrar.sources import writers
+from registrar.sources.releases import latest
 from registrar.functions.arrays import enrolment_rows as unnest_enrolments
 from registrar.sources.tables import Gradebook, drop_columns, read_table, table_path
 from registrar.streaming import jobs as streams
 
 
 def _gb(spark: SparkSession, root: str) -> Gradebook:
-    return Gradebook.read(spark, root)
+    return Gradebook.read(spark, latest(spark, root))
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +166,36 @@ def load_gradebook(spark: SparkSession, root: str, out: str | None = None) -> Da
     return loading.load_gradebook(_gb(spark, root), out or scratch_path(spark, "load")).violations
 
 
+def load_valid_gradebook(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the rows that keep every declared rule in ``out``, quarantine the
+    others there, and return the rule each rejected row breaks."""
+    return repair.load_valid_gradebook(_gb(spark, root), out or scratch_path(spark, "valid"))
+
+
+def merge_repeated_courses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Make one course of those that share a name, store the changed tables in
+    ``out``, and return who then takes or has grades in each course."""
+    return repair.course_members(repair.merge_repeated_courses(_gb(spark, root), out or scratch_path(spark, "merged")))
+
+
+def normalised_gradebook_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the repaired gradebook in normalised form in ``out`` and report on
+    each of its courses."""
+    return repair.normalised_gradebook_report(
+        _gb(spark, root), scratch_path(spark, "merged"), out or scratch_path(spark, "normalised"))
+
+
 def append_student_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accept intake batches and append them to the students stored in ``out``."""
     return loading.append_student_intake(
         read_table(spark, root, "student_intake"), _gb(spark, root), out or scratch_path(spark, "intake")).accepted
 
 
+def intake_known_students(spark: SparkSession, root: str) -> DataFrame:
+    """Intake lines and existing students whose names are at most one edit apart."""
+    return intake.intake_known_students(read_table(spark, root, "student_intake"), _gb(spark, root).students)
+
+
 def intake_unknown_courses(spark: SparkSession, root: str) -> DataFrame:
     """Requested course ids of accepted intake lines that name no course."""
     return loading.intake_unknown_courses(read_table(spark, root, "student_intake"), _gb(spark, root))
@@ -268,6 +293,11 @@ def distinct_students_per_course_approx(spark: SparkSession, root: str) -> DataF
     return courses.distinct_students_per_course_approx(_gb(spark, root))
 
 
+def exam_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """A slot for every exam course, so that no student has two exams at once."""
+    return timetable.exam_timetable(_gb(spark, root))
+
+
 def popular_courses_approx(spark: SparkSession, root: str) -> DataFrame:
     """Courses holding at least ``min_share`` of all grade rows."""
     return courses.popular_courses(_gb(spark, root))
@@ -351,6 +381,11 @@ def grade_change_history(spark: SparkSession, root: str) -> DataFrame:
     return submissions.grade_change_history(_feed(spark, root))
 
 
+def student_grade_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's overall average after every valid feed entry."""
+    return submissions.student_grade_timeline(_feed(spark, root), _gb(spark, root))
+
+
 def course_grade_drift(spark: SparkSession, root: str) -> DataFrame:
     """How corrections move grades, per course."""
     return submissions.course_grade_drift(_feed(spark, root))

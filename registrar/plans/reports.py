@@ -137,7 +137,7 @@ def course_enrolment_count(gb: Gradebook) -> DataFrame:
     )
 
 
-def grades_above_all_peers(gb: Gradebook) -> DataFrame:
+def results_above_all_peers(gb: Gradebook) -> DataFrame:
     """Enrolled, graded results that beat every other group member's average.
 
     For each student s in an existing group, each enrolment of s in a
@@ -145,7 +145,7 @@ def grades_above_all_peers(gb: Gradebook) -> DataFrame:
     grade per (s, course name) must exceed the overall average of every
     other graded student of the group.  A student without peers always
     qualifies; a peer whose grades are all NULL blocks the group; ties
-    lose.  Rows come sorted by first and last name, NULLs last.
+    lose.
     """
     students = gb.students.join(
         gb.study_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi"
@@ -168,8 +168,13 @@ def grades_above_all_peers(gb: Gradebook) -> DataFrame:
     # materialised once in the checkpoint folder instead of recomputed.
     checkpoint_root(gb.students.sparkSession)
     members = group_members(gb.students, gb.course_grades).checkpoint(eager=True)
-    kept = beats_all_peers(candidates, members, "v")
-    return kept.orderBy(
+    return beats_all_peers(candidates, members, "v")
+
+
+def grades_above_all_peers(gb: Gradebook) -> DataFrame:
+    """Students and courses of the results that beat all peers, sorted by
+    first and last name, NULLs last."""
+    return results_above_all_peers(gb).orderBy(
         F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")
     ).select("first_name", "last_name", "name")
 

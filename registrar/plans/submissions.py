@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrar.operators.ordered import position_and_previous
+from registrar.operators.ordered import position_and_previous, running_totals
 from registrar.sources.tables import Gradebook
 
 DAY_MICROS = 86_400_000_000
@@ -142,6 +142,36 @@ def course_grade_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def student_grade_timeline(feed: DataFrame, gb: Gradebook) -> DataFrame:
+    """Each student's overall average after every valid feed entry, in order of
+    entry.
+
+    An entry replaces the grades of its course, so it changes the student's sum
+    and number of grades by its own less what the entry before it, or the
+    gradebook, had there.  The changes are added up along the student's
+    history, which may be spread over several tasks.
+    """
+    entries = valid_entries(feed, gb).select("submission_id", "student_id", "course_id", "submitted_at", "action", "grade")
+    ordered = position_and_previous(
+        entries, ["student_id", "course_id"], ["submitted_at", "submission_id"], ["action", "grade"], position="nth")
+    grades = gb.course_grades.join(entries.select("student_id").distinct(), "student_id", "left_semi")
+    stored = grades.groupBy("student_id", "course_id").agg(F.sum("grade").alias("sum"), F.count("grade").alias("n")).checkpoint()
+    before = ordered.join(stored, ["student_id", "course_id"], "left")
+    kept = lambda action, grade: F.when(F.col(action) == "set", F.col(grade))
+    value, last = kept("action", "grade"), kept("previous_action", "previous_grade")
+    first = F.col("nth") == 1
+    none = lambda c: F.coalesce(c, F.lit(0))
+    change = none(value) - none(F.when(first, F.col("sum")).otherwise(last))
+    count = value.isNotNull().cast("bigint") - none(F.when(first, F.col("n")).otherwise(last.isNotNull().cast("bigint")))
+    changes = before.select("submission_id", "student_id", "submitted_at", change.alias("change"), count.alias("count"))
+    totals = running_totals(changes, ["student_id"], ["submitted_at", "submission_id"], ["change", "count"])
+    start = stored.groupBy("student_id").agg(F.sum("sum").alias("start_sum"), F.sum("n").alias("start_n"))
+    n = F.col("count") + none(F.col("start_n"))
+    return totals.join(start, "student_id", "left").select(
+        "submission_id", "student_id", "submitted_at", F.col("seq").cast("int").alias("seq"),
+        F.when(n > 0, (F.col("change") + none(F.col("start_sum"))) / n).alias("avg_grade"), n.alias("n_grades"))
+
+
 def late_submissions(feed: DataFrame) -> DataFrame:
     """Entries that reached the feed more than a day after entry."""
     # Copies are equal, so the few late entries are found before any shuffle.
@@ -346,3 +376,25 @@ SELECT course_id, COUNT(*) AS n_pairs,
        COUNT(*) FILTER (WHERE last_action = 'void') AS n_voided
 FROM p GROUP BY course_id
 """
+
+STUDENT_GRADE_TIMELINE_SQL = """
+WITH e AS (
+    SELECT DISTINCT submission_id, student_id, course_id, submitted_at, action, grade FROM grade_submissions
+    WHERE student_id IN (SELECT id FROM students) AND course_id IN (SELECT id FROM courses)
+), n AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY student_id ORDER BY submitted_at, submission_id) AS seq,
+           ROW_NUMBER() OVER (PARTITION BY student_id, course_id ORDER BY submitted_at, submission_id) AS nth
+    FROM e
+), held AS (
+    -- A stored grade counts until the first entry for its course; an entry's until the next one.
+    SELECT g.student_id, 0 AS since, f.seq AS until, g.grade
+    FROM course_grades g LEFT JOIN n f ON f.student_id = g.student_id AND f.course_id = g.course_id AND f.nth = 1
+    UNION ALL
+    SELECT a.student_id, a.seq, b.seq, a.grade
+    FROM n a LEFT JOIN n b ON b.student_id = a.student_id AND b.course_id = a.course_id AND b.nth = a.nth + 1
+    WHERE a.action = 'set'
+)
+SELECT n.submission_id, n.student_id, n.submitted_at, n.seq, AVG(h.grade) AS avg_grade, COUNT(h.grade) AS n_grades
+FROM n LEFT JOIN held h ON h.student_id = n.student_id AND h.since <= n.seq AND (h.until IS NULL OR h.until > n.seq)
+GROUP BY n.submission_id, n.student_id, n.submitted_at, n.seq
+"""
