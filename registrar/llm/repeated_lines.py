@@ -4,22 +4,28 @@ A text is cut into pieces: its words, the long ones in parts.  A passage is
 any run of pieces of at least ``min_chars`` characters, wherever it begins
 and ends.  Every window of as many pieces as the shortest passage can have
 names one fingerprint: its run of half that many pieces with the smallest
-hash.  Two texts that share a passage choose the same runs in it, so only
-parts of texts whose fingerprints occur in more than one place are compared.
-There the shortest passages from each piece on, and up to each piece, are
-looked up; together they cover a longer one from its first piece to its last.
-The first occurrence stays, by document id and then position; later ones are
-deleted.
+hash.  Two texts that share a passage choose the same runs in it.
+
+Each place of a fingerprint is joined with its first place, by document id and
+position.  Places at the same distance from each other belong to one match,
+which is then extended both ways, piece by piece, as far as the texts agree.
+What is long enough is deleted from the later text.  Where the first place is
+itself an altered or shorter copy, the few pieces at the ends that only other
+earlier texts share can stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm.common import read_table, stored
+from registrar.llm.common import chunks, mixed, read_table, stored
+from registrar.session import checkpoint_root
 
 #: About twenty words; shorter repeats are too common to call copied.  Each
 #: blank or cut between two pieces counts as one character.
@@ -27,107 +33,192 @@ MIN_CHARS = 120
 #: Longer words are cut, so that every passage has several pieces.
 PIECE_CHARS = 8
 
-_BLANK = r"\x20\x09-\x0D"
-_PIECE = f"[^{_BLANK}]{{1,{PIECE_CHARS}}}"
-
-
-def _found(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if a lambda reads it
-    for every element of another array."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _combined(df: DataFrame, name: str, span: int, join: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replace each element of an array by ``span`` elements from it on,
-    joined; runs double in length from step to step."""
-    reach = 1
-    while reach < span:
-        step = min(reach, span - reach)
-        n = F.greatest(F.size(name) - step, F.lit(0))
-        df = df.withColumn(name, F.zip_with(F.slice(name, 1, n), F.slice(name, step + 1, n), join))
-        reach += step
-    return df
-
-
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Unite ranges of pieces of a document that overlap or touch, as one
-    array ``ranges`` for each document."""
-    along = Window.partitionBy("document").orderBy("first")
-    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    runs = ranges.select("document", "first", "last", reached.alias("reached")).withColumn(
-        "run", F.sum(F.when(F.col("first") <= F.col("reached") + 1, 0).otherwise(1)).over(along))
-    runs = runs.groupBy("document", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
-
-
-def _shared_ranges(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The parts of documents that can hold a passage found elsewhere."""
-    window = -(-(min_chars + 1) // (PIECE_CHARS + 1))
-    run = (window + 1) // 2
-    choices = window - run + 1
-    marks = docs.select("document", F.transform(_found(F.col("text"), _PIECE), lambda p: F.xxhash64(p)).alias("marks"))
-    marks = _combined(marks, "marks", run, lambda a, b: F.xxhash64(a, b))
-    marks = _combined(marks, "marks", choices, lambda a, b: F.least(a, b))
-    # Neighbouring windows with one fingerprint are one place.
-    starts = F.filter(F.transform("marks", lambda m, i: F.when(
-        (i == 0) | (m != F.get("marks", F.greatest(i - 1, F.lit(0)))), i)), lambda i: i.isNotNull())
-    marks = marks.withColumn("starts", starts)
-    places = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.struct(
-        F.get("marks", a).alias("mark"), a.alias("first"), (F.coalesce(b, F.size("marks")) - 1).alias("final")))
-    places = stored(marks.select("document", F.explode(places).alias("place")).select("document", "place.*"), "marks")
-    # So many windows in a row choose one run only if it repeats at once.
-    times = F.when(F.col("final") - F.col("first") >= choices, 2).otherwise(1)
-    shared = places.groupBy("mark").agg(F.sum(times).alias("times")).where("times > 1").select("mark")
-    near = places.join(shared, "mark", "left_semi")
-    return _merged(near.select("document", "first", (F.col("final") + window - 1).alias("last")))
-
-
-def _passages(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The shortest passages from each piece on and up to each piece, in
-    the parts of documents that can share one."""
-    part = _once(_found(F.col("text"), _PIECE), lambda pieces: F.transform("ranges", lambda r: F.struct(
-        r["first"].alias("begin"), r["last"].alias("end"),
-        F.array_join(F.slice(pieces, r["first"] + 1, r["last"] - r["first"] + 1), " ").alias("part"))))
-    parts = docs.join(_shared_ranges(docs, min_chars), "document").select("id", "document", F.explode(part).alias("part"))
-    parts = parts.select("id", "document", "part.*")
-    shortest = f"(?s)(?<![^ ])(?=([^ ].{{{min_chars - 1}}}[^ ]*))"
-    blanks = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
-    passage = lambda p: F.struct(F.xxhash64(p).alias("content"), blanks(p).alias("more"))
-    # Read backwards, a passage from a piece on is one up to that piece.
-    both = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), read.alias("part"))
-                               for back, read in ((False, F.col("part")), (True, F.reverse("part")))]))
-    rows = parts.select("id", "document", "begin", "end", both.alias("read")).select(
-        "id", "document", "begin", "end", "read.back",
-        F.posexplode(F.transform(_found(F.col("read.part"), shortest, 1), passage)).alias("at", "passage"))
-    more = F.col("passage.more")
-    first = F.when(F.col("back"), F.col("end") - F.col("at") - more).otherwise(F.col("begin") + F.col("at"))
-    return rows.select("id", "document", "passage.content", first.alias("first"), (first + more).alias("last"))
-
-
-def _document(key: str, text: str) -> Column:
-    return F.xxhash64(key, text)
-
-
-def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                      min_chars: int = MIN_CHARS) -> DataFrame:
-    """Which pieces of which documents repeat an earlier passage.
-
-    One row per document that has any: ``document`` (xxhash64 of id and
-    text) and ``ranges``, an array of first and last piece numbers.
-    """
-    docs = docs.select(F.col(key).alias("id"), _document(key, text).alias("document"), F.col(text).alias("text"))
-    passages = stored(_passages(docs, min_chars), "passages")
-    earliest = passages.groupBy("content").agg(
-        F.min(F.struct("id", "document", "first", "last")).alias("earliest"), F.count("*").alias("times"),
-    ).where("times > 1").select("content", "earliest")
-    # A passage doesn't repeat itself where it overlaps its own first place.
-    later = passages.join(earliest, "content").where(
-        (F.col("document") != F.col("earliest.document")) | (F.col("first") > F.col("earliest.last")))
-    return _merged(later)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = np.iinfo(np.int64).min  # stands for a null id
+_MATCH = "id long, tie int, other long, other_tie int, shift int"
+
+
+class Pieces(NamedTuple):
+    """Pieces of several texts: place and length in characters, hash, and of
+    each text the first piece, and one past the last."""
+
+    start: np.ndarray
+    length: np.ndarray
+    hash: np.ndarray
+    first: np.ndarray
+
+
+def find_pieces(texts: list[str | None]) -> Pieces:
+    joined = " " + " ".join(t or "" for t in texts) + " "
+    data = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    begin, end = edges[::2], edges[1::2]
+    parts = -(-(end - begin) // PIECE_CHARS)
+    word = np.repeat(np.arange(len(begin)), parts)
+    start = begin[word] + PIECE_CHARS * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
+    length = np.minimum(end[word] - start, PIECE_CHARS)
+    value = np.zeros(len(start), np.uint64)
+    for k in range(PIECE_CHARS):
+        inside = length > k
+        value[inside] = mixed(value[inside] * _ODD + data[start[inside] + k] + np.uint64(1))
+    texts_begin = np.cumsum([1] + [len(t or "") + 1 for t in texts])
+    return Pieces(start, length, value, np.searchsorted(start, texts_begin))
+
+
+def window_pieces(min_chars: int) -> int:
+    """The least number of pieces that a passage can have."""
+    return -(-(min_chars + 1) // (PIECE_CHARS + 1))
+
+
+def fingerprints(found: Pieces, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen runs of pieces as (text, hash, place in the text)."""
+    window = window_pieces(min_chars)
+    span = (window + 1) // 2
+    choices = window - span + 1
+    if len(found.hash) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    run = np.zeros(len(found.hash) - span + 1, np.uint64)
+    for k in range(span):
+        run = mixed(run * _ODD + found.hash[k : k + len(run)])
+    text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    best = np.lib.stride_tricks.sliding_window_view(run, choices).argmin(axis=1) + np.arange(len(run) - choices + 1)
+    whole = text[: len(best)] == text[window - 1 :]  # windows within one text
+    chosen = np.unique(best[whole])
+    return text[chosen], run[chosen], chosen - found.first[text[chosen]]
+
+
+def _mark(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for a, b in chunks(texts):
+            text, mark, at = fingerprints(find_pieces(texts[a:b]), min_chars)
+            rows = pa.array(text + a)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mark.view(np.int64)), batch.column("id").take(rows), batch.column("tie").take(rows), pa.array(at.astype(np.int32))],
+                ["mark", "id", "tie", "at"])
+
+
+def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each place with the first one of its fingerprint, or with the one
+    before if that is in the same text.  Places come sorted by fingerprint, and
+    only the first and the last one are kept from batch to batch."""
+    kept = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.hstack([kept, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])])
+        mark, document, at = rows[0], rows[1:3], rows[3]
+        place = np.arange(len(mark))
+        first = np.maximum.accumulate(np.where(np.append(True, mark[1:] != mark[:-1]), place, 0))
+        same = np.append(False, (mark[1:] == mark[:-1]) & (document[:, 1:] == document[:, :-1]).all(axis=0))
+        partner = np.where(same, place - 1, first)
+        later = np.flatnonzero((place >= kept.shape[1]) & (first < place) & ~(same & (at == at[partner])))
+        other = partner[later]
+        columns = [document[0, later], document[1, later].astype(np.int32), document[0, other], document[1, other].astype(np.int32),
+                   (at[later] - at[other]).astype(np.int32), at[later].astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "tie", "other", "other_tie", "shift", "at"])
+        kept = rows[:, np.unique([first[-1], len(mark) - 1])] if len(mark) else kept
+
+
+def _cut_parts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """The part of the earlier text that a match can extend to."""
+    last, found = None, None
+    for batch in batches:
+        begins, parts = [], []
+        for text, shift, low, high in zip(*(batch.column(c).to_pylist() for c in ("text", "shift", "low", "high"))):
+            if found is None or text is not last and text != last:
+                last, found = text, find_pieces([text])
+            a = max(low - shift - reach, 0)
+            b = min(high - shift + reach, len(found.start) - 1)
+            begins.append(a + shift)
+            parts.append(text[found.start[a] - 1 : found.start[b] + found.length[b] - 1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("tie"), batch.column("shift"), pa.array(begins, pa.int32()), pa.array(parts, pa.string())],
+            ["id", "tie", "shift", "begin", "part"])
+
+
+def agreeing_runs(own: np.ndarray, part: np.ndarray, begin: int) -> np.ndarray:
+    """Runs (first, last) of pieces in which a text agrees with ``part``, whose
+    first piece lies beside piece ``begin``."""
+    a, b = max(begin, 0), min(begin + len(part), len(own))
+    if a >= b:
+        return np.zeros((0, 2), np.int64)
+    equal = np.concatenate([[False], own[a:b] == part[a - begin : b - begin], [False]])
+    edges = np.flatnonzero(equal[1:] != equal[:-1])
+    return np.stack([edges[::2], edges[1::2] - 1], axis=1) + a
+
+
+def repeated_ranges(text: str, matches: list[dict], min_chars: int) -> list[tuple[int, int]]:
+    """First and last pieces of the parts of ``text`` that repeat earlier ones."""
+    found = find_pieces([text])
+    size = len(found.start)
+    ends = np.append(0, np.cumsum(found.length + 1))  # characters before each piece
+    ranges = []
+    for match in matches:
+        if match["part"] is not None:
+            runs = agreeing_runs(found.hash, find_pieces([match["part"]]).hash, match["begin"])
+        else:
+            # A text beside itself: the first passage stays, so a short period
+            # counts as often as it takes to get past it.
+            shift = match["shift"]
+            runs = agreeing_runs(found.hash, found.hash[: size - shift], shift)
+            origin = runs[:, 0] - shift
+            passage = np.searchsorted(ends, ends[origin] + min_chars + 1) - origin
+            runs[:, 0] = origin + shift * -(-passage // shift)
+            runs = runs[runs[:, 0] <= runs[:, 1]]
+        ranges += runs[ends[runs[:, 1] + 1] - ends[runs[:, 0]] > min_chars].tolist()
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted(ranges):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
+        else:
+            merged.append((first, last))
+    return merged
+
+
+def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
+    """A piece takes the blanks after it along, the first also those before."""
+    start = np.append(find_pieces([text]).start - 1, len(text))
+    start[0] = 0
+    borders = [0, *[place for first, last in ranges for place in (start[first], start[last + 1])], len(text)]
+    return "".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
+
+
+def _delete(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+    for batch in batches:
+        texts, found = [], []
+        for text, matches in zip(batch.column("text").to_pylist(), batch.column("matches").to_pylist()):
+            ranges = repeated_ranges(text, matches, min_chars) if matches else []
+            texts.append(without_ranges(text, ranges) if ranges else text)
+            found.append([{"first": a, "last": b} for a, b in ranges] or None)
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(found, kind)], ["row", "text", "repeats"])
+
+
+def _matches(docs: DataFrame, min_chars: int) -> DataFrame:
+    """What each later text (id, tie) may repeat: parts of earlier texts, or
+    null for its own, at their distance."""
+    spark = docs.sparkSession
+    marks = docs.mapInArrow(lambda batches: _mark(batches, min_chars), "mark long, id long, tie int, at int")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    places = marks.repartition(parts, "mark").sortWithinPartitions("mark", "id", "tie", "at").mapInArrow(_pair, f"{_MATCH}, at int")
+    pairs = places.groupBy("id", "tie", "other", "other_tie", "shift").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    pairs = stored(pairs, "matches")
+    own = (F.col("id") == F.col("other")) & (F.col("tie") == F.col("other_tie"))
+    # A text that is repeated in full is one document, and one copy is enough.
+    earlier = docs.toDF("other", "other_tie", "text").join(pairs.where(~own), ["other", "other_tie"])
+    reach = 2 * window_pieces(min_chars)
+    cut = earlier.select("id", "tie", "shift", "low", "high", "text").mapInArrow(
+        lambda batches: _cut_parts(batches, reach), "id long, tie int, shift int, begin int, part string")
+    alone = pairs.where(own).select("id", "tie", "shift", F.lit(0).alias("begin"), F.lit(None).cast("string").alias("part"))
+    return cut.unionAll(alone)
+
+
+def _document(docs: DataFrame, text: str, key: str) -> tuple[Column, Column]:
+    """Id and tie that tell a document from others: the tie is a hash of the
+    text, and only needed where ids repeat."""
+    unique = docs.groupBy(key).count().where("count > 1").isEmpty()
+    tie = F.lit(0) if unique else F.coalesce(F.hash(text), F.lit(0))
+    return F.coalesce(F.col(key).cast("long"), F.lit(_FIRST)).alias("id"), tie.cast("int").alias("tie")
 
 
 def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -135,21 +226,22 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """``docs`` with later repeats deleted from ``text``, as (row, repeats).
 
     ``row`` is a struct of all columns, so their names can't clash;
-    ``repeats`` is null where the text is unchanged.  Null and blank texts
-    stay as they are.  Rows that repeat in full count as one document and
+    ``repeats`` has the first and last numbers of the deleted pieces, and is
+    null where the text is unchanged.  Null and blank texts stay as they are.
+    Ids are whole numbers.  Rows that repeat in full count as one document and
     get the same edits; null ids come first.
     """
-    found = repeated_passages(docs, text, key, min_chars).withColumnRenamed("ranges", "repeats")
-    rows = docs.select(F.struct("*").alias("row"), _document(key, text).alias("document"))
-    joined = rows.join(found, "document", "left")
-    # A piece takes the blanks after it along, the first also those before.
-    pieces = _found(F.col("row")[text], f"[{_BLANK}]*{_PIECE}[{_BLANK}]*")
-    ends = F.concat(F.array(F.lit(-1)), F.transform("repeats", lambda r: r["last"]))
-    kept = _once(pieces, lambda p: F.array_join(F.transform(ends, lambda end, i: F.array_join(
-        F.slice(p, end + 2, F.coalesce(F.get("repeats", i)["first"], F.size(p)) - end - 1), "")), ""))
-    new = F.when(F.col("repeats").isNull(), F.col("row")[text]).otherwise(kept)
-    columns = [new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
-    return joined.select(F.struct(*columns).alias("row"), "repeats")
+    checkpoint_root(docs.sparkSession)
+    identity = _document(docs, text, key)
+    found = _matches(docs.select(*identity, F.col(text).alias("text")).where("text IS NOT NULL"), min_chars)
+    listed = found.groupBy("id", "tie").agg(F.collect_list(F.struct("shift", "begin", "part")).alias("matches"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), *identity)
+    joined = rows.join(stored(listed, "matches-of-texts"), ["id", "tie"], "left").select("row", "text", "matches")
+    kind = joined.schema["row"].dataType.simpleString()
+    edited = joined.mapInArrow(lambda batches: _delete(batches, min_chars),
+                               f"row {kind}, text string, repeats array<struct<first: int, last: int>>")
+    columns = [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    return edited.select(F.struct(*columns).alias("row"), "repeats")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
