@@ -39,14 +39,18 @@ _MATCH = "id long, tie int, other long, other_tie int, shift int"
 
 
 class Pieces(NamedTuple):
-    """Pieces of several texts: place and length in characters, hash, and of
-    each text the first piece, and one past the last."""
+    """Pieces of several texts: place in the text and length in characters,
+    hash, and of each text the first piece, and one past the last."""
 
     start: np.ndarray
     length: np.ndarray
     hash: np.ndarray
     first: np.ndarray
 
+    def of(self, text: int) -> Pieces:
+        own = slice(self.first[text], self.first[text + 1])
+        return Pieces(self.start[own], self.length[own], self.hash[own], self.first[text : text + 2] - self.first[text])
+
 
 def find_pieces(texts: list[str | None]) -> Pieces:
     joined = " " + " ".join(t or "" for t in texts) + " "
@@ -63,7 +67,8 @@ def find_pieces(texts: list[str | None]) -> Pieces:
         inside = length > k
         value[inside] = mixed(value[inside] * _ODD + data[start[inside] + k] + np.uint64(1))
     texts_begin = np.cumsum([1] + [len(t or "") + 1 for t in texts])
-    return Pieces(start, length, value, np.searchsorted(start, texts_begin))
+    first = np.searchsorted(start, texts_begin)
+    return Pieces(start - np.repeat(texts_begin[:-1], np.diff(first)), length, value, first)
 
 
 def window_pieces(min_chars: int) -> int:
@@ -121,19 +126,23 @@ def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_parts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """The part of the earlier text that a match can extend to."""
-    last, found = None, None
     for batch in batches:
-        begins, parts = [], []
-        for text, shift, low, high in zip(*(batch.column(c).to_pylist() for c in ("text", "shift", "low", "high"))):
-            if found is None or text is not last and text != last:
-                last, found = text, find_pieces([text])
-            a = max(low - shift - reach, 0)
-            b = min(high - shift + reach, len(found.start) - 1)
-            begins.append(a + shift)
-            parts.append(text[found.start[a] - 1 : found.start[b] + found.length[b] - 1])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("tie"), batch.column("shift"), pa.array(begins, pa.int32()), pa.array(parts, pa.string())],
-            ["id", "tie", "shift", "begin", "part"])
+        texts = batch.column("text").to_pylist()
+        for a, b in chunks(texts):
+            # The matches of one text follow each other.
+            new = [i == a or texts[i] != texts[i - 1] for i in range(a, b)]
+            found = find_pieces([t for t, n in zip(texts[a:b], new) if n])
+            some, begins, parts = batch.slice(a, b - a), [], []
+            shifts, low, high = (some.column(c).to_pylist() for c in ("shift", "low", "high"))
+            for k, number in enumerate(np.cumsum(new) - 1):
+                first, end = found.first[number], found.first[number + 1]
+                from_piece = max(low[k] - shifts[k] - reach, 0)
+                to_piece = min(first + high[k] - shifts[k] + reach, end - 1)
+                begins.append(from_piece + shifts[k])
+                parts.append(texts[a + k][found.start[first + from_piece] : found.start[to_piece] + found.length[to_piece]])
+            yield pa.RecordBatch.from_arrays(
+                [*(some.column(c) for c in ("id", "tie", "shift")), pa.array(begins, pa.int32()), pa.array(parts, pa.string())],
+                ["id", "tie", "shift", "begin", "part"])
 
 
 def agreeing_runs(own: np.ndarray, part: np.ndarray, begin: int) -> np.ndarray:
@@ -147,19 +156,21 @@ def agreeing_runs(own: np.ndarray, part: np.ndarray, begin: int) -> np.ndarray:
     return np.stack([edges[::2], edges[1::2] - 1], axis=1) + a
 
 
-def repeated_ranges(text: str, matches: list[dict], min_chars: int) -> list[tuple[int, int]]:
-    """First and last pieces of the parts of ``text`` that repeat earlier ones."""
-    found = find_pieces([text])
+def repeated_ranges(found: Pieces, matches: list[tuple[int, int, np.ndarray | None]], min_chars: int) -> list[tuple[int, int]]:
+    """First and last pieces of the parts of a text that repeat earlier ones.
+
+    A match has its shift, and the hashes of the earlier part and the piece that
+    they begin beside, or None for the text itself.
+    """
     size = len(found.start)
     ends = np.append(0, np.cumsum(found.length + 1))  # characters before each piece
     ranges = []
-    for match in matches:
-        if match["part"] is not None:
-            runs = agreeing_runs(found.hash, find_pieces([match["part"]]).hash, match["begin"])
+    for shift, begin, part in matches:
+        if part is not None:
+            runs = agreeing_runs(found.hash, part, begin)
         else:
             # A text beside itself: the first passage stays, so a short period
             # counts as often as it takes to get past it.
-            shift = match["shift"]
             runs = agreeing_runs(found.hash, found.hash[: size - shift], shift)
             origin = runs[:, 0] - shift
             passage = np.searchsorted(ends, ends[origin] + min_chars + 1) - origin
@@ -175,9 +186,9 @@ def repeated_ranges(text: str, matches: list[dict], min_chars: int) -> list[tupl
     return merged
 
 
-def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
+def without_ranges(text: str, found: Pieces, ranges: list[tuple[int, int]]) -> str:
     """A piece takes the blanks after it along, the first also those before."""
-    start = np.append(find_pieces([text]).start - 1, len(text))
+    start = np.append(found.start, len(text))
     start[0] = 0
     borders = [0, *[place for first, last in ranges for place in (start[first], start[last + 1])], len(text)]
     return "".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
@@ -186,12 +197,24 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
 def _delete(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     for batch in batches:
-        texts, found = [], []
-        for text, matches in zip(batch.column("text").to_pylist(), batch.column("matches").to_pylist()):
-            ranges = repeated_ranges(text, matches, min_chars) if matches else []
-            texts.append(without_ranges(text, ranges) if ranges else text)
-            found.append([{"first": a, "last": b} for a, b in ranges] or None)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(found, kind)], ["row", "text", "repeats"])
+        texts, every = batch.column("text").to_pylist(), batch.column("matches").to_pylist()
+        repeats: list[list[dict] | None] = [None] * len(texts)
+        for a, b in chunks(texts):
+            some = [i for i in range(a, b) if every[i]]
+            found = find_pieces([texts[i] for i in some])
+            parts = find_pieces([m["part"] for i in some for m in every[i]])
+            number = 0
+            for k, i in enumerate(some):
+                matches = []
+                for m in every[i]:
+                    part = None if m["part"] is None else parts.hash[parts.first[number] : parts.first[number + 1]]
+                    matches.append((m["shift"], m["begin"], part))
+                    number += 1
+                own = found.of(k)
+                if ranges := repeated_ranges(own, matches, min_chars):
+                    texts[i] = without_ranges(texts[i], own, ranges)
+                    repeats[i] = [{"first": first, "last": last} for first, last in ranges]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(repeats, kind)], ["row", "text", "repeats"])
 
 
 def _matches(docs: DataFrame, min_chars: int) -> DataFrame:
