@@ -1,7 +1,7 @@
 """Group near-copies of texts with ProbMinHash, banding and verification.
 
-A text is the set of its runs of five words, weighted by how often each
-occurs.  Every run sends out arrivals of a Poisson process with its weight as
+A text is the set of its runs of five words, and those that it repeats count
+twice.  Every run sends out arrivals of a Poisson process with its weight as
 rate, and each arrival lands in a random register, which keeps the earliest.
 Two texts agree in a register with the probability Jaccard similarity of
 their weighted runs.  A text is done once all registers hold an arrival that
@@ -85,8 +85,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(1).to_pylist()
         for a, b in chunks(texts):
             text_of, runs, times = shingles(texts[a:b])
+            again = times > 1
+            signature = registers(text_of, runs, 1.0 + again, b - a, BANDS * ROWS)
+            # The second count of a run is an element of its own, so the sets
+            # that are compared have the weights that the registers saw.
+            text_of, runs = np.append(text_of, text_of[again]), np.append(runs, mixed(runs[again] + np.uint64(1)))
             size = np.bincount(text_of, minlength=b - a)
-            signature = registers(text_of, runs, 1 + np.log(times), b - a, BANDS * ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (b - a, BANDS)).copy()
             for k in range(ROWS):
                 band = mixed(band * _ODD + signature[:, k::ROWS])
@@ -238,8 +242,9 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
     Returns ``doc_id``, ``group_id`` (the least document id of the group),
     ``group_size`` and ``kept``, true for one row of each group.  Texts are
-    linked if their sets of five-word runs have a Jaccard similarity of at
-    least 0.8, and a group is all that links connect.  A text of fewer words
+    linked if their five-word runs have a weighted Jaccard similarity of at
+    least 0.8, where a run that a text repeats counts twice, however often.  A
+    group is all that links connect.  A text of fewer words
     is one run; texts that are null or have no words are alone.  Null ids
     come last, and rows that repeat in full are copies.
     """
@@ -265,8 +270,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: keep one document of each group of near-copies.
 
-    Documents are told apart by id, so rows that repeat an id stay or go
-    together; rows without an id stay.
+    Rows are told apart by their place in the table, and the first of a group
+    stays, so repeated ids or rows without one make no difference.
     """
-    gone = near_copies(docs).where("NOT kept AND doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "rows")
+    found = near_copies(rows.select("place", F.col("row.text").alias("text")), key="place")
+    gone = found.where("NOT kept").select(F.col("doc_id").alias("place"))
+    return rows.join(gone, "place", "left_anti").select("row.*")

@@ -173,10 +173,11 @@ def learn(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text", carry: Column | None = None) -> DataFrame:
-    """The language of each whole text as (row, lang_pred, score).
+    """The language of each whole text as (row, lang_pred, score, sure).
 
     ``row`` is a struct of all columns, or ``carry``.  ``score`` is the
-    expected share of words in the language.  A text that is null or has no
+    expected share of words in the language, and ``sure`` the mean probability
+    of each word's likeliest language.  A text that is null or has no
     letters is ``und`` with score 0, as are all if the model knows no
     language.  Ties go to the first language by name.
     """
@@ -184,16 +185,21 @@ def identify(docs: DataFrame, model: Model, text: str = "text", carry: Column |
         for batch in batches:
             texts, letters = batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
             for a, b in chunks(texts):
-                share = text_languages(model, texts[a:b])[0] if model.languages else np.zeros((b - a, 1))
+                share, sure = np.zeros((b - a, 1)), np.zeros(b - a)
+                if model.languages:
+                    share, chance = text_languages(model, texts[a:b])
+                    n = np.diff(find_words(texts[a:b]).first)
+                    sure = np.bincount(np.repeat(np.arange(b - a), n), chance.max(axis=1), b - a) / np.maximum(n, 1)
                 best = np.argmax(share, axis=1)
                 score = np.clip(np.where(letters[a:b], share[np.arange(b - a), best], 0), 0, 1)
                 names = [model.languages[i] if s > 0 else UNKNOWN for i, s in zip(best.tolist(), score.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(names, pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
+                    [batch.column(0).slice(a, b - a), pa.array(names, pa.string()), pa.array(score), pa.array(sure)],
+                    ["row", "lang_pred", "score", "sure"])
 
     rows = docs.select((F.struct("*") if carry is None else carry).alias("row"), F.col(text).alias("text"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("sure", DoubleType())])
     return rows.mapInArrow(predict, schema)
 
 
@@ -206,9 +212,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str, least: float = 0.5) -> DataFrame:
-    """Pipeline stage: drop documents without a main language.
+    """Pipeline stage: drop documents in no known language.
 
-    Those are texts without letters and those of which no language has at
-    least half of the words.
+    Those are texts without letters and those whose words are hard to place in
+    any language.  A text that switches between languages stays.
     """
-    return identify(docs, learn(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    return identify(docs, learn(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("sure") >= least)).select("row.*")

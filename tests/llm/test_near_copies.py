@@ -40,4 +40,23 @@ def test_odd_rows(spark):
     assert all(rows[i].kept and rows[i].group_size == 1 for i in (0, 1, 2, 5, 6, 7, 8, 9))
     assert near_copies(docs.limit(0)).count() == 0
     left = drop_near_copies(spark, docs, "")
-    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {None, 0, 1, 2, 3, 5, 6, 7, 8, 9}
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 1, 2, 3, 5, 6, 7, 8, 9}
+
+
+def test_texts_with_repeated_phrases(spark):
+    texts = []
+    for k in range(30):
+        text = words(k, 300)
+        phrase = " ".join(text[:9])
+        text[150:159] = words(500 + k, 9)
+        texts += [" ".join(words(k, 300)), " ".join(text) + f" {phrase}" * 600]
+    want = brute(texts)
+    got = {r.doc_id: r.group_id for r in near_copies(documents(spark, texts)).collect()}
+    assert all(got[i] in (i, g) for i, g in enumerate(want))
+    assert sum(got[i] == i - 1 for i in range(1, 60, 2)) >= 0.9 * sum(want[i] == i - 1 for i in range(1, 60, 2)) > 25
+
+
+def test_rows_are_dropped_not_ids(spark):
+    one, two = (" ".join(words(s, 60)) for s in (1, 2))
+    docs = documents(spark, [one, one, two, one], ids=[7, None, 7, None])
+    assert sorted(r.text for r in drop_near_copies(spark, docs, "").collect()) == sorted([one, two])

@@ -50,3 +50,12 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in identify(unlabelled, learn(unlabelled)).collect()} == {"und"}
     assert identify(docs.limit(0), learn(docs.limit(0))).count() == 0
     assert keep_languages(spark, docs, "").columns == docs.columns
+
+
+def test_texts_that_switch_languages_stay(spark):
+    letters = {"one": "abcdelm", "two": "nopqrst", "three": "uvwxyz"}
+    known = [(" ".join(words(s, 60, l)), name) for s in range(30) for name, l in letters.items()]
+    mixed = " ".join(" ".join(words(99, 20, l)) for l in letters.values())
+    docs = documents(spark, [t for t, _ in known] + [mixed, "123 456"], langs=[n for _, n in known] + [None, None])
+    left = {r.text for r in keep_languages(spark, docs, "").collect()}
+    assert mixed in left and "123 456" not in left and len(left) == len(known) + 1
