@@ -271,9 +271,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Pipeline stage: keep one document of each group of near-copies.
 
     Rows are told apart by their place in the table, and the first of a group
-    stays, so repeated ids or rows without one make no difference.
+    stays, so repeated ids or rows without one make no difference.  ``docs`` is
+    read twice and must have its rows in the same places, as a stored table has.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row"))
     found = near_copies(rows.select("place", F.col("row.text").alias("text")), key="place")
     gone = found.where("NOT kept").select(F.col("doc_id").alias("place"))
     return rows.join(gone, "place", "left_anti").select("row.*")
