@@ -58,7 +58,9 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     first = F.struct("shorter", F.col("doc_id").isNull().alias("no_id"), "doc_id")
     runs = sorted_rows.groupBy("text_sha256", "salt").agg(F.min(first).alias("first"), F.max("place").alias("size"))
     groups = runs.groupBy("text_sha256").agg(F.min("first").alias("first"), F.sum("size").alias("group_size"))
-    return sorted_rows.join(groups, "text_sha256").select(
+    # Joined by run, as all copies of a common text would meet in one task.
+    found = runs.select("text_sha256", "salt").join(groups, "text_sha256")
+    return sorted_rows.join(found, ["text_sha256", "salt"]).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         F.col("group_size").cast("long").alias("group_size"),
