@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ from registrar.llm.tokens import default_tokenizer
 ROUNDS = 3
 #: Added to each piece's expected count, so that none is impossible.
 ADDED = 0.01
-#: Pieces of more bytes are left out of the lattice.
-LONGEST = 12
 #: Words whose counts each task looks up; those of rarer words are joined.
 COMMON_WORDS = 1 << 18
 #: Words whose lattices are computed together, and results kept by a task.
@@ -46,7 +45,19 @@ def read_pieces(path: str) -> list[bytes]:
     with open(path, encoding="utf-8") as file:
         words = json.load(file)["model"]["vocab"]
     found = {bytes(byte[c] for c in w) for w in words if all(c in byte for c in w)}
-    return sorted(p for p in found if p.lower() == p and b" " not in p[1:] and len(p) <= LONGEST)
+    return sorted(p for p in found if p.lower() == p and b" " not in p[1:])
+
+
+class Edges(NamedTuple):
+    """Pieces found in words, ordered by the cell they lead to."""
+
+    to: np.ndarray
+    back: np.ndarray  # the cell before the piece
+    piece: np.ndarray
+    word: np.ndarray
+    columns: np.ndarray  # of each number of bytes the first edge, and one past the last
+    cells: int
+    ends: np.ndarray  # the last cell of each word
 
 
 class Lattice:
@@ -57,7 +68,7 @@ class Lattice:
     """
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray | None = None) -> None:
-        self.count = len(pieces)
+        self.count, self.longest = len(pieces), max(map(len, pieces))
         self.log_p = np.full(self.count + 1, -np.log(self.count + 1)) if log_p is None else log_p
         self._hash = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._entry = np.full(1 << _SLOT_BITS, self.count, np.int32)
@@ -89,82 +100,81 @@ class Lattice:
             left = left[~hit]
         return found
 
-    def _edges(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        """Words, longest first, with the piece of each length that ends at
-        each byte."""
+    def _edges(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Edges:
+        """The pieces found in words, which come longest first.
+
+        A cell stands for the first bytes of a word; cells are laid out by
+        number of bytes, from none to all, and then by word.
+        """
         size = lengths + 1  # with the blank before the word
-        begin = np.cumsum(size) - size
-        place = np.arange(size.sum()) - np.repeat(begin, size)
-        text = data[np.repeat(starts - 1, size) + place]
-        text[begin] = 32
+        rows = np.searchsorted(-size, -np.arange(int(size.max()) + 1), "right")
+        first = np.cumsum(rows) - rows
+        bytes_before = np.repeat(np.arange(len(rows)), rows)
+        word = np.arange(len(bytes_before)) - first[bytes_before]
+        text = data[np.maximum(starts[word] + bytes_before - 2, 0)]
+        text[bytes_before == 1] = 32
         value, hashed = np.zeros(len(text), np.uint64), _BYTE[text]
-        pieces = np.full((LONGEST, len(text)), self.count, np.int32)
-        for n in range(LONGEST):
-            at = np.flatnonzero(place >= n)
-            value[at] = value[at] * _POWER + hashed[at - n]
-            pieces[n, at] = self._find(value[at])
-        return size, begin, pieces
-
-    def _forward(self, size, begin, pieces, log_p) -> np.ndarray:
-        # Each word has one cell more than bytes: the cell before the first.
-        cell = begin + np.arange(len(size))
-        alpha = np.full(int(size.sum()) + len(size), -np.inf)
-        alpha[cell] = 0
-        longer = np.searchsorted(-size, -np.arange(int(size.max()) + 1), "right")
-        for i in range(1, int(size.max()) + 1):
-            m = longer[i]
-            to, byte = cell[:m] + i, begin[:m] + i - 1
-            alpha[to] = _log_sum([alpha[to - n - 1] + log_p[pieces[n, byte]] for n in range(min(i, LONGEST))])
+        to, back, piece = [], [], []
+        at = np.arange(rows[0], len(text))
+        for n in range(self.longest):
+            at = at[bytes_before[at] > n]
+            if not len(at):
+                break
+            value[at] = value[at] * _POWER + hashed[first[bytes_before[at] - n] + word[at]]
+            found = self._find(value[at])
+            hit = found < self.count
+            used = at[hit]
+            to.append(used)
+            back.append(first[bytes_before[used] - n - 1] + word[used])
+            piece.append(found[hit])
+        to = np.concatenate(to)
+        order = np.argsort(to, kind="stable")
+        to = to[order]
+        return Edges(to, np.concatenate(back)[order], np.concatenate(piece)[order], word[to],
+                     np.searchsorted(to, np.append(first, len(text))), len(text), first[size] + np.arange(len(size)))
+
+    def _forward(self, edges: Edges, log_p: np.ndarray) -> np.ndarray:
+        alpha = np.full(edges.cells, -np.inf)
+        alpha[: len(edges.ends)] = 0
+        new = np.flatnonzero(np.diff(edges.to, prepend=-1))
+        groups = np.searchsorted(new, edges.columns)
+        for i in range(1, len(edges.columns) - 1):
+            a, b = edges.columns[i : i + 2]
+            if a < b:
+                begin = new[groups[i] : groups[i + 1]]
+                alpha[edges.to[begin]] = np.logaddexp.reduceat(alpha[edges.back[a:b]] + log_p[a:b], begin - a)
         return alpha
 
-    def _padded(self) -> np.ndarray:
-        return np.append(self.log_p[:-1], -np.inf)  # no piece, no probability
-
     def word_log_p(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log probability of each word, summed over its segmentations."""
         out = np.zeros(len(starts))
         order = np.argsort(-lengths, kind="stable")
         for at in range(0, len(order), TOGETHER):
             rows = order[at : at + TOGETHER]
-            size, begin, pieces = self._edges(data, starts[rows], lengths[rows])
-            alpha = self._forward(size, begin, pieces, self._padded())
-            out[rows] = alpha[begin + np.arange(len(size)) + size]
+            edges = self._edges(data, starts[rows], lengths[rows])
+            out[rows] = self._forward(edges, self.log_p[edges.piece])[edges.ends]
         return out
 
     def expected(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur so often."""
-        total, log_p = np.zeros(self.count + 1), self._padded()
+        total = np.zeros(self.count + 1)
         order = np.argsort(-lengths, kind="stable")
         for at in range(0, len(order), TOGETHER):
             rows = order[at : at + TOGETHER]
-            size, begin, pieces = self._edges(data, starts[rows], lengths[rows])
-            alpha = self._forward(size, begin, pieces, log_p)
-            cell = begin + np.arange(len(size))
-            beta = np.full(len(alpha), -np.inf)
-            beta[cell + size] = 0
-            whole, often = alpha[cell + size], times[rows]
-            longer = np.searchsorted(-size, -np.arange(int(size.max()) + 2), "right")
-            for i in range(int(size.max()), 0, -1):
-                m = longer[i]
-                to, byte = cell[:m] + i, begin[:m] + i - 1
-                for n in range(min(i, LONGEST)):
-                    piece = pieces[n, byte]
-                    used = np.flatnonzero(piece < self.count)
-                    step = beta[to[used]] + log_p[piece[used]]
-                    back = to[used] - n - 1
-                    share = np.exp(alpha[back] + step - whole[used]) * often[used]
-                    total += np.bincount(piece[used], share, self.count + 1)
-                    beta[back] = np.logaddexp(beta[back], step)
+            edges = self._edges(data, starts[rows], lengths[rows])
+            log_p = self.log_p[edges.piece]
+            alpha = self._forward(edges, log_p)
+            beta = np.full(edges.cells, -np.inf)
+            beta[edges.ends] = 0
+            for i in range(len(edges.columns) - 2, 0, -1):
+                a, b = edges.columns[i : i + 2]
+                back = edges.back[a:b]  # no two alike: a word's pieces differ in length
+                beta[back] = np.logaddexp(beta[back], beta[edges.to[a:b]] + log_p[a:b])
+            share = np.exp(alpha[edges.back] + log_p + beta[edges.to] - alpha[edges.ends][edges.word])
+            total += np.bincount(edges.piece, share * times[rows][edges.word], self.count + 1)
         return total
 
 
-def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
-    most = np.maximum.reduce(terms)
-    most = np.where(np.isfinite(most), most, 0)
-    with np.errstate(divide="ignore"):
-        return most + np.log(sum(np.exp(t - most) for t in terms))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(0).to_pylist()

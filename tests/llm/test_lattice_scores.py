@@ -19,8 +19,8 @@ def spelled(word, p):
 
 
 def test_lattice_sums_all_segmentations():
-    pieces = sorted([b" ", b"a", b"b", b"ab", b" a", b"ba", b"aba", b" ab"])
-    chance = np.arange(1, 10) / 45
+    pieces = sorted([b" ", b"a", b"b", b"ab", b" a", b"ba", b"aba", b" ab", b"ba" * 9])
+    chance = np.arange(1, 11) / 55
     p, lattice = dict(zip(pieces, chance)), Lattice(pieces, np.log(chance))
     words = ["a", "b", "abab", "ababbaba", "baba" * 5, "c"]
     found = find_words([" ".join(words)])
@@ -54,6 +54,15 @@ def test_base_scores_and_held_out_texts(spark, data_root, monkeypatch, common):
         assert all(r.score == pytest.approx(other[r.doc_id], rel=1e-5) for r in rows)
 
 
+def test_long_pieces_and_words():
+    pieces = read_pieces(default_tokenizer())
+    assert max(map(len, pieces)) > 12
+    lattice = Lattice(pieces)
+    found = find_words(["-" * 64 + " " + "x-" * 32, "ab" * 25_000])
+    line, other, long = lattice.word_log_p(found.data, found.starts, found.lengths)
+    assert line > other > long > -np.inf  # one piece spells a line of dashes
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD, ids=[None, 1, 1, *range(3, 10)])
     rows = score_texts(docs, F.col("doc_id") == 3, default_tokenizer()).collect()
