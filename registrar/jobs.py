@@ -416,34 +416,35 @@ def regrade_counts_per_course(spark: SparkSession, root: str) -> DataFrame:
     return submissions.regrade_counts_per_course(_feed(spark, root))
 
 
-# The feed read as a stream.
+# The feed read as a stream.  A later call with the same ``out`` resumes where
+# the earlier one ended or was stopped.
 
-def stream_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
+def stream_grade_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the feed into a stored grade table and return the table."""
-    merge = streams.GradeMerge(_gb(spark, root), scratch_path(spark, "stream-merge"))
+    merge = streams.GradeMerge(_gb(spark, root), out or scratch_path(spark, "stream-merge"))
     merge.run(table_path(root, "grade_submissions"))
     return merge.grades()
 
 
-def stream_course_averages(spark: SparkSession, root: str) -> DataFrame:
+def stream_course_averages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the feed into the grade table, keeping course averages current."""
     merge = streams.GradeMerge(
-        _gb(spark, root), scratch_path(spark, "stream-averages"), keep_averages=True
+        _gb(spark, root), out or scratch_path(spark, "stream-averages"), keep_averages=True
     )
     merge.run(table_path(root, "grade_submissions"))
     return merge.averages()
 
 
-def stream_daily_submission_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_submission_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count entries per UTC day of entry and channel from the feed stream."""
     return streams.run_daily_counts(
-        spark, table_path(root, "grade_submissions"), scratch_path(spark, "stream-daily"))
+        spark, table_path(root, "grade_submissions"), out or scratch_path(spark, "stream-daily"))
 
 
-def stream_course_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
+def stream_course_grading_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Grading sessions per course from the feed stream, kept current."""
     return streams.run_grading_sessions(
-        spark, table_path(root, "grade_submissions"), scratch_path(spark, "stream-sessions")
+        spark, table_path(root, "grade_submissions"), out or scratch_path(spark, "stream-sessions")
     )
 
 

@@ -17,7 +17,7 @@ from registrar.functions.text import cut_to_limit, trimmed_length
 from registrar.operators.keys import dense_ids
 from registrar.plans.checks import rule_violation_counts
 from registrar.session import checkpoint_root
-from registrar.sources import schemas, writers
+from registrar.sources import releases, schemas, writers
 from registrar.sources.tables import Gradebook, path_exists, table_path
 
 
@@ -139,35 +139,38 @@ def append_student_intake(intake: DataFrame, gb: Gradebook, out_dir: str) -> Int
     The first run starts that table with the gradebook's students.  Accepted
     lines are recorded with their ids before they are appended, so a later run
     gives them the same ids, appends only what is missing, and so also finishes
-    a run that was stopped.  ``rejected_batches`` there has the rules failed by
-    the batches of the last run.
+    a run that was stopped.  Each run adds a release to the record and replaces
+    none, so no stop can lose ids.  ``rejected_batches`` there has the rules
+    failed by the batches of the last run.
     """
     spark = intake.sparkSession
     checkpoint_root(spark)
-    store, record = table_path(out_dir, "students"), f"{out_dir}/accepted_lines"
+    store, record = table_path(out_dir, "students"), f"{out_dir.rstrip('/')}/accepted_lines"
     columns = schemas.STUDENTS.names
     if not path_exists(spark, store):
         writers.write_export(gb.students, store)
 
+    def recorded() -> DataFrame | None:
+        found = releases.releases(spark, record)
+        return spark.read.parquet(*[table_path(folder, "lines") for folder in found]) if found else None
+
     def append_missing() -> None:
         stored = spark.read.schema(schemas.STUDENTS).parquet(store)
-        missing = spark.read.parquet(record).select(*columns).join(stored.select("id"), "id", "left_anti")
+        missing = recorded().select(*columns).join(stored.select("id"), "id", "left_anti")
         missing.select(*columns).checkpoint(eager=True).write.mode("append").parquet(store)
 
-    fresh = intake
-    if path_exists(spark, record):
+    fresh, earlier = intake, recorded()
+    if earlier is not None:
         append_missing()
-        fresh = intake.join(spark.read.parquet(record).select("intake_id"), "intake_id", "left_anti")
+        fresh = intake.join(earlier.select("intake_id"), "intake_id", "left_anti")
     students = spark.read.schema(schemas.STUDENTS).parquet(store)
     outcome = accept_intake(fresh, students, gb.study_groups)
     accepted = outcome.accepted.checkpoint(eager=True)
     writers.write_export(outcome.rejected_batches, f"{out_dir}/rejected_batches")
-    if not path_exists(spark, record):
-        writers.write_export(accepted, record)
-    elif not accepted.isEmpty():
-        writers.write_export(spark.read.parquet(record).unionByName(accepted), record)
-    append_missing()
-    known = spark.read.parquet(record).join(intake.select("intake_id"), "intake_id", "left_semi")
+    if earlier is None or not accepted.isEmpty():
+        releases.publish(spark, record, {"lines": accepted})
+        append_missing()
+    known = recorded().join(intake.select("intake_id"), "intake_id", "left_semi")
     return IntakeOutcome(known.select(*accepted.columns), spark.read.parquet(f"{out_dir}/rejected_batches"))
 
 

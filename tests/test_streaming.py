@@ -95,6 +95,29 @@ def test_late_entry_does_not_overwrite_later_one(spark, out_dir):
     assert (1, 1) not in got and (1, 2) in got
 
 
+@pytest.mark.parametrize("stop", ["before the winners", "before the averages"])
+def test_stop_within_a_batch_loses_nothing(spark, data_root, out_dir, monkeypatch, stop):
+    from registrar import jobs
+
+    root = f"{data_root}/sf0.001"
+    step = "latest_entries" if stop == "before the winners" else "write_batch_output"
+    real = getattr(streams, step)
+
+    def stopping(*args):
+        if step == "latest_entries" or (args[1].endswith("averages") and args[2] == 0):
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    monkeypatch.setattr(streams, step, stopping)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.stream_course_averages(spark, root, out_dir)
+    monkeypatch.undo()
+    expected = duck_rows(streams.STREAM_COURSE_AVERAGES_SQL, root)
+    # The next call finishes the batch, and one more finds nothing to do.
+    for _ in range(2):
+        assert_same_bag(rows(jobs.stream_course_averages(spark, root, out_dir)), expected)
+
+
 def read_schema():
     from registrar.sources.schemas import GRADE_SUBMISSIONS
 

@@ -120,6 +120,31 @@ def test_intake_rejects_whole_batches_and_numbers_from_max_id(spark, out_dir):
     assert sorted(r[0] for r in rows(stored.select("id"))) == [1, 2, 3, 4, 5, 6, 7]
 
 
+@pytest.mark.parametrize("recorded", [False, True])
+def test_intake_stopped_around_its_record_keeps_ids(spark, out_dir, monkeypatch, recorded):
+    # Made-up intake lines for the test.
+    gb = seed_gradebook(spark)
+    first = values_source(spark, "student_intake", [(1, 10, "Ann", "Lee", 1, [1])])
+    second = values_source(spark, "student_intake", [(k, 20, "Bo", f"Ray{k}", 1, [1]) for k in (2, 3)])
+    loading.append_student_intake(first, gb, out_dir)
+    publish = loading.releases.publish
+
+    def stopping(*args):
+        if recorded:
+            publish(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loading.releases, "publish", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loading.append_student_intake(second, gb, out_dir)
+    monkeypatch.undo()
+    for lines, ids in ((second, [(2, 5), (3, 6)]), (first, [(1, 4)])):
+        accepted = loading.append_student_intake(lines, gb, out_dir).accepted
+        assert sorted(rows(accepted.select("intake_id", "id"))) == ids
+    stored = spark.read.parquet(f"{out_dir}/students.parquet")
+    assert sorted(r[0] for r in rows(stored.select("id"))) == [1, 2, 3, 4, 5, 6]
+
+
 def test_group_roster_reads_one_bucket(spark, data_root, out_dir):
     gb = Gradebook.read(spark, f"{data_root}/sf0.01")
     path = writers.write_clustered_by_group(gb.students, f"{out_dir}/students")
