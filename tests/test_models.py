@@ -13,7 +13,7 @@ from registrar.functions.minhash import band_keys_of
 from registrar.operators.fitting import fit_additive
 from registrar.operators.similarity import similar_members
 from registrar.plans import courses, models
-from registrar.sources.tables import Gradebook
+from registrar.sources.tables import Gradebook, values_source
 from tests.conftest import duck_rows
 
 
@@ -284,3 +284,21 @@ def test_recommendations_leave_out_graded_courses(spark, data_root):
     gb = Gradebook.read(spark, f"{data_root}/sf0.001")
     graded = gb.course_grades.select("student_id", "course_id")
     assert models.course_recommendations(gb).join(graded, ["student_id", "course_id"], "left_semi").isEmpty()
+
+
+def test_every_student_has_five_recommendations_if_courses_remain(spark):
+    # Made-up gradebook: twelve courses and no similar ones for students 1, 2 and 5.
+    gb = Gradebook(
+        values_source(spark, "courses", [(c, f"c{c}", True, 40, 100) for c in range(1, 13)]),
+        values_source(spark, "study_groups", []),
+        values_source(spark, "students", [
+            (1, "A", "A", None, []), (2, "B", "B", None, [12]), (3, "C", "C", None, [1, 2]),
+            (4, "D", "D", None, list(range(1, 10))), (5, "E", "E", None, None)]),
+        values_source(spark, "course_grades", []),
+    )
+    got = {}
+    for student, course, score, rank in rows(models.course_recommendations(gb)):
+        got.setdefault(student, {})[rank] = (course, score > 0)
+    assert {s: sorted(r) for s, r in got.items()} == {s: [1, 2, 3, 4, 5][:3 if s == 4 else 5] for s in (1, 2, 3, 4, 5)}
+    assert [c for _, (c, _) in sorted(got[1].items())] == [1, 2, 3, 4, 5] and not got[1][1][1]
+    assert got[3][1][1] and {c for c, _ in got[4].values()} == {10, 11, 12}
