@@ -25,33 +25,31 @@ def jaccard(a: str, b: str) -> F.Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-def similar_set_pairs(
-    sets: DataFrame, set_col: str, threshold: float
-) -> DataFrame:
-    """Pairs (set_a < set_b) of distinct sets with Jaccard >= threshold."""
-    spark = sets.sparkSession
-    checkpoint_root(spark)
-    # Hashing is the CPU-heavy step: spread the distinct sets over at least
-    # as many tasks as there are cores.  The keys are read by both sides of
-    # the bucket join, so they are written once.
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                spark.sparkContext.defaultParallelism)
+def similar_set_pairs(sets: DataFrame, set_col: str, threshold: float) -> DataFrame:
+    """Pairs (id_a, id_b) of different sets with Jaccard >= threshold.
+
+    ``sets`` has one row per distinct set with its ``set_id``.  Buckets and
+    candidates hold ids only, and sets are looked up for the exact check.
+    Small files grow a lot when their sets are hashed, so these joins always
+    shuffle: no task or driver ever holds a whole side.
+    """
+    checkpoint_root(sets.sparkSession)
+    # Read by both sides of the bucket join, so written once.  A key already
+    # differs between bands.
     keyed = (
-        sets.select(set_col).distinct().repartition(width)
-        .select(set_col, F.posexplode(band_keys(F.col(set_col))).alias("band", "key"))
+        sets.select("set_id", F.explode(band_keys(F.col(set_col))).alias("key"))
         .where(F.col("key").isNotNull())
         .checkpoint(eager=True)
     )
-    left = keyed.select(F.col(set_col).alias("set_a"), "band", "key")
-    right = keyed.select(F.col(set_col).alias("set_b"), "band", "key")
-    candidates = (
-        left.join(right, ["band", "key"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .select("set_a", "set_b")
-        .distinct()
-    )
-    return candidates.withColumn("jaccard", jaccard("set_a", "set_b")).where(
-        F.col("jaccard") >= threshold
+    left = keyed.select("key", F.col("set_id").alias("id_a"))
+    right = keyed.select("key", F.col("set_id").alias("id_b"))
+    candidates = left.join(right.hint("merge"), "key").where("id_a < id_b").select("id_a", "id_b").distinct()
+    set_a = sets.select(F.col("set_id").alias("id_a"), F.col(set_col).alias("set_a"))
+    set_b = sets.select(F.col("set_id").alias("id_b"), F.col(set_col).alias("set_b"))
+    return (
+        candidates.join(set_a.hint("merge"), "id_a").join(set_b.hint("merge"), "id_b")
+        .select("id_a", "id_b", jaccard("set_a", "set_b").alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
     )
 
 
@@ -65,14 +63,26 @@ def similar_members(
     (J = 1) and are paired block by block; the rest come from the candidate
     pairs of distinct sets.
     """
-    set_pairs = similar_set_pairs(members, set_col, threshold)
-    a = members.select(F.col(id_col).alias("m_a"), F.col(set_col).alias("set_a"))
-    b = members.select(F.col(id_col).alias("m_b"), F.col(set_col).alias("set_b"))
-    across = set_pairs.join(a, "set_a").join(b, "set_b").select(
-        F.least("m_a", "m_b").alias("a"), F.greatest("m_a", "m_b").alias("b"), "jaccard"
+    spark = members.sparkSession
+    checkpoint_root(spark)
+    # Hashing is the CPU-heavy step: spread the distinct sets over at least
+    # as many tasks as there are cores.  Storing them pins their ids.
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    sets = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("n")).repartition(width).withColumn(
+        "set_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    owners = members.join(sets.hint("merge"), set_col).select(id_col, "set_id", "n").checkpoint(eager=True)
+    a = owners.select(F.col(id_col).alias("m_a"), F.col("set_id").alias("id_a"))
+    b = owners.select(F.col(id_col).alias("m_b"), F.col("set_id").alias("id_b"))
+    across = (
+        similar_set_pairs(sets, set_col, threshold)
+        .join(a.hint("merge"), "id_a").join(b.hint("merge"), "id_b")
+        .select(F.least("m_a", "m_b").alias("a"), F.greatest("m_a", "m_b").alias("b"), "jaccard")
     )
+    shared = owners.where("n > 1")
     same = (
-        pairs_within(a, b.withColumnRenamed("set_b", "set_a"), "set_a", "m_a", "m_b")
+        pairs_within(shared.select("set_id", F.col(id_col).alias("m_a")),
+                     shared.select("set_id", F.col(id_col).alias("m_b")), "set_id", "m_a", "m_b")
         .where(F.col("m_a") < F.col("m_b"))
         .select(F.col("m_a").alias("a"), F.col("m_b").alias("b"), F.lit(1.0).alias("jaccard"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.minhash import band_keys_of
 from registrar.operators.fitting import fit_additive
-from registrar.operators.similarity import similar_members
+from registrar.operators.similarity import similar_members, similar_set_pairs
 from registrar.plans import courses, models
 from registrar.sources.tables import Gradebook, values_source
 from tests.conftest import duck_rows
@@ -302,3 +302,11 @@ def test_every_student_has_five_recommendations_if_courses_remain(spark):
     assert {s: sorted(r) for s, r in got.items()} == {s: [1, 2, 3, 4, 5][:3 if s == 4 else 5] for s in (1, 2, 3, 4, 5)}
     assert [c for _, (c, _) in sorted(got[1].items())] == [1, 2, 3, 4, 5] and not got[1][1][1]
     assert got[3][1][1] and {c for c, _ in got[4].values()} == {10, 11, 12}
+
+
+def test_sets_are_never_sent_whole_to_every_task(spark):
+    # Small files of sets grow a lot when hashed, so their size can't tell.
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5])], "set_id long, s array<long>")
+    pairs = similar_set_pairs(sets, "s", 0.7)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert rows(pairs) == [(1, 2, 0.8)]
