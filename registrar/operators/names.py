@@ -29,5 +29,6 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     wanted = _entries(left.select("name").where("name IS NOT NULL").distinct()).withColumnRenamed("name", "a")
     listed = _entries(right.select("name").where("name IS NOT NULL").distinct()).withColumnRenamed("name", "b")
-    found = wanted.join(listed, "entry").select("a", "b", F.levenshtein("a", "b").alias("edits"))
+    # A name has many entries, so small tables of names still need a shuffle.
+    found = wanted.join(listed.hint("merge"), "entry").select("a", "b", F.levenshtein("a", "b").alias("edits"))
     return found.where("edits <= 1").distinct()

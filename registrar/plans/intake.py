@@ -27,7 +27,7 @@ def intake_known_students(intake: DataFrame, students: DataFrame) -> DataFrame:
     lines = _named(intake, "intake_id", "wanted_group").checkpoint()
     known = _named(students, "student_id", "own_group").checkpoint()
     names = similar_names(lines, known)
-    asked = lines.join(names, F.col("name") == F.col("a")).select(F.col("b").alias("name"), "intake_id", "wanted_group", "edits")
+    asked = lines.join(names.hint("merge"), F.col("name") == F.col("a")).select(F.col("b").alias("name"), "intake_id", "wanted_group", "edits")
     found = pairs_within(asked, known, "name", "intake_id", "student_id")
     return found.select("intake_id", "student_id", "edits",
                         F.coalesce(F.col("wanted_group") == F.col("own_group"), F.lit(False)).alias("same_group"))

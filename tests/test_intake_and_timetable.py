@@ -79,3 +79,11 @@ def test_timetable_keeps_both_laws(spark, data_root, scale):
     assert sorted(r.course_id for r in got) == sorted(exams)
     assert_right_slots({r.course_id: r.slot for r in got}, {e for s in taken.values() for e in combinations(s, 2)})
     assert all(r.n_students == sum(r.course_id in s for s in taken.values()) for r in got)
+
+
+def test_entries_of_names_are_never_sent_whole_to_every_task(spark):
+    # Made-up names for the test.
+    people = spark.createDataFrame([("ana lim",), ("ana lin",)], "name string")
+    found = similar_names(people, people.where("name = 'ana lin'"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [("ana lim", "ana lin", 1), ("ana lin", "ana lin", 0)]
