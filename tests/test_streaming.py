@@ -168,3 +168,16 @@ def test_feed_in_one_file_and_in_many(spark, data_root, out_dir):
                 jobs.stream_course_averages, jobs.stream_course_grading_sessions):
         one, many = (as_bag(job(spark, str(root)).collect()) for root in (given, out_dir))
         assert one == many and one
+
+
+def test_many_small_files_are_one_micro_batch(spark, feed_parts, out_dir):
+    folder = _stage(feed_parts, PARTS)
+    streams.run_daily_counts(spark, folder, out_dir)
+    assert [f for f in os.listdir(f"{out_dir}/counts") if f.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_sessions_of_many_batches_equal_those_of_the_whole_feed(spark, data_root, feed_parts, out_dir):
+    folder = _stage(feed_parts, PARTS)
+    got = streams.run_grading_sessions(spark, folder, out_dir, files_per_trigger=1)
+    feed = read_table(spark, f"{data_root}/sf0.01", "grade_submissions")
+    assert_same_bag(rows(got), rows(streams.grading_sessions(feed)))
