@@ -1,13 +1,13 @@
 """Sessions: maximal runs of events with small gaps, per key.
 
 A window over all events of a key puts a key's whole history in one task.
-Here events are range-partitioned on (key, time, tiebreak) so that a key
-holding many events spans several partitions (``operators.ordered``).
-Within each (key, partition) run, a window finds the session starts among
-all but the run's first event; a one-row-per-run summary then decides
-whether each run's first event starts a session (its gap to the previous
-run's last event) and gives each run its offset in the key's session
-count.  Session numbers are offset + the run's own starts so far.
+Here events are range-partitioned on (key, time) so that a key holding many
+events spans several partitions (``operators.ordered``).  Small summaries with
+one row per (key, partition) run tell each run how far the earlier runs reach
+and how many sessions they open; everything else happens within a run.
+
+Events may last for some time.  So sessions found in parts of the events can
+be joined to those of all events.
 """
 
 from __future__ import annotations
@@ -29,35 +29,39 @@ def sessions(
     per key) when it is at most ``max_gap_seconds`` later.  ``tiebreak``
     makes the order total, so the split of tied events is repeatable.
     """
-    gap = F.lit(max_gap_seconds * _MICROS)
-    rows = events.select(key, ts, tiebreak).withColumn("__us", F.unix_micros(F.col(ts)))
-    ranged = pin_ranges(rows, [key], ["__us", tiebreak])
-    run = Window.partitionBy(key, "__pid").orderBy("__us", tiebreak)
-    local = ranged.withColumn("__prev", F.lag("__us").over(run)).withColumn(
-        "__inner", F.when(F.col("__us") - F.col("__prev") > gap, 1).otherwise(0)
-    ).withColumn(
-        "__seen", F.sum("__inner").over(run.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    runs = local.groupBy(key, "__pid").agg(
-        F.min("__us").alias("__first"), F.max("__us").alias("__last"),
-        F.sum("__inner").alias("__inner_total"),
-    )
-    by_key = Window.partitionBy(key).orderBy("__pid")
-    before = F.lag("__last").over(by_key)
-    runs = runs.withColumn(
-        "__opens", F.when(before.isNull() | (F.col("__first") - before > gap), 1).otherwise(0)
-    ).withColumn("__total", F.col("__inner_total") + F.col("__opens"))
-    runs = runs.select(
-        key, "__pid", "__opens",
-        F.coalesce(
-            F.sum("__total").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
-    )
-    numbered = local.join(runs, [key, "__pid"]).withColumn(
-        "__session", F.col("__offset") + F.col("__opens") + F.col("__seen")
-    )
-    return numbered.groupBy(key, "__session").agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("n_entries"),
+    at = F.unix_micros(F.col(ts))
+    return _joined(events.select(
+        key, at.alias("__start"), F.col(tiebreak).alias("__tie"), at.alias("__end"), F.lit(1).alias("__n"),
+    ), key, max_gap_seconds)
+
+
+def joined_sessions(parts: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
+    """The sessions of all events, from ``sessions`` of disjoint parts of them."""
+    end = F.unix_micros("session_end")
+    return _joined(parts.select(
+        key, F.unix_micros("session_start").alias("__start"), end.alias("__tie"), end.alias("__end"),
+        F.col("n_entries").alias("__n"),
+    ), key, max_gap_seconds)
+
+
+def _joined(spans: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
+    ranged = pin_ranges(spans, [key], ["__start", "__tie"])
+    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    reach = ranged.groupBy(key, "__pid").agg(F.max("__end").alias("__last")).select(
+        key, "__pid", F.max("__last").over(earlier).alias("__before"))
+    run = Window.partitionBy(key, "__pid").orderBy("__start", "__tie")
+    inside = F.max("__end").over(run.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("__start") - F.greatest("__before", inside) <= F.lit(max_gap_seconds * _MICROS)
+    marked = ranged.join(reach, [key, "__pid"]).withColumn("__opens", F.when(continues, 0).otherwise(1))
+    # A run's first piece has number 0 if it continues an earlier run's session.
+    pieces = marked.withColumn(
+        "__seen", F.sum("__opens").over(run.rowsBetween(Window.unboundedPreceding, 0))
+    ).groupBy(key, "__pid", "__seen").agg(
+        F.min("__start").alias("__start"), F.max("__end").alias("__end"), F.sum("__n").alias("__n"))
+    opened = pieces.groupBy(key, "__pid").agg(F.max("__seen").alias("__total")).select(
+        key, "__pid", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    return pieces.join(opened, [key, "__pid"]).groupBy(key, (F.col("__offset") + F.col("__seen")).alias("__session")).agg(
+        F.timestamp_micros(F.min("__start")).alias("session_start"),
+        F.timestamp_micros(F.max("__end")).alias("session_end"),
+        F.sum("__n").alias("n_entries"),
     ).drop("__session")

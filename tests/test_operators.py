@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from registrar.operators.blocks import pairs_within
 from registrar.operators.ordered import pin_ranges, position_and_previous
 from registrar.operators.ranking import percent_rank_within, top_k
-from registrar.operators.sessions import sessions
+from registrar.operators.sessions import joined_sessions, sessions
 
 
 def _events(spark, seed=5):
@@ -103,3 +103,17 @@ def test_pairs_of_one_large_group_are_spread(spark):
     assert len(found) == len(expected) and set(found) == expected
     tasks = [r[0] for r in pairs.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert max(tasks) < sum(tasks) / 4
+
+
+def test_joined_sessions_of_parts_equal_those_of_all_events(spark):
+    # Every third minute in one part and single far events in others: a long
+    # session of the first part covers events that lie far apart.
+    start = dt.datetime(2024, 1, 1)
+    minutes = [(m, 0) for m in range(0, 900, 3)] + [(m, 1) for m in (10, 400, 931, 2000)] + [(m, 2) for m in (910, 2029, 2060)]
+    events = spark.createDataFrame(
+        [("k", start + dt.timedelta(minutes=m), i, part) for i, (m, part) in enumerate(minutes)],
+        "k string, ts timestamp, sid long, part int")
+    parts = [sessions(events.where(f"part = {p}"), "k", "ts", 1800, "sid") for p in range(3)]
+    got = joined_sessions(parts[0].unionAll(parts[1]).unionAll(parts[2]), "k", 1800).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in sessions(events, "k", "ts", 1800, "sid").collect())
+    assert sorted(r["n_entries"] for r in got) == [1, 2, 304]
