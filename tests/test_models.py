@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrar.functions.minhash import band_keys_of
-from registrar.operators.fitting import fit_additive
+from registrar.operators.fitting import _course_scores, fit_additive
 from registrar.operators.similarity import similar_members, similar_set_pairs
 from registrar.plans import courses, models
 from registrar.sources.tables import Gradebook, values_source
@@ -310,3 +311,16 @@ def test_sets_are_never_sent_whole_to_every_task(spark):
     pairs = similar_set_pairs(sets, "s", 0.7)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert rows(pairs) == [(1, 2, 0.8)]
+
+
+def test_fitting_moves_no_grade_rows_stored_by_student(spark):
+    base = spark.createDataFrame([(1, 1, 5.0), (1, 2, -1.0), (2, 1, -4.0)], "student_id long, course_id long, r double")
+    base = base.repartition(4, "student_id").sortWithinPartitions("student_id").persist()
+    assert base.count() == 3  # stores the rows; until then their layout isn't known
+    scores = spark.createDataFrame([(1, 0.0), (2, 0.0)], "course_id long, score double")
+    _, found = _course_scores(base, F.broadcast(scores))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(student_id\S*, \d+\), ENSURE_REQUIREMENTS", plan)
+    got = {c: (round(v, 9), n) for c, v, n in rows(found)}
+    base.unpersist()
+    assert got == {1: (round((5 - 4 / 3 - 4 + 2) / 3, 9), 2), 2: (round((-1 - 4 / 3) / 2, 9), 1)}
