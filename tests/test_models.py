@@ -324,3 +324,15 @@ def test_fitting_moves_no_grade_rows_stored_by_student(spark):
     got = {c: (round(v, 9), n) for c, v, n in rows(found)}
     base.unpersist()
     assert got == {1: (round((5 - 4 / 3 - 4 + 2) / 3, 9), 2), 2: (round((-1 - 4 / 3) / 2, 9), 1)}
+
+
+def test_candidates_of_a_student_are_not_shuffled(spark):
+    enrolled = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "student_id long, course_id long")
+    grades = spark.createDataFrame([(1, 1, 90), (2, 3, 70)], "student_id long, course_id long, grade int")
+    near = spark.createDataFrame(
+        [(1, [(1, None), (2, 0.5), (3, 0.25)]), (2, [(2, None), (1, 0.5), (3, 1.0)]), (3, [(3, None), (1, 0.25)])],
+        "course_id long, near array<struct<o: long, sim: double>>")
+    scores = models.open_course_scores(enrolled, grades, near)
+    assert sorted(map(tuple, scores.collect())) == [(1, 3, 1.4 * 0.25 + 1.0), (2, 2, 0.5)]
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1, "only the students' own courses move"
