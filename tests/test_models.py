@@ -336,3 +336,15 @@ def test_candidates_of_a_student_are_not_shuffled(spark):
     assert sorted(map(tuple, scores.collect())) == [(1, 3, 1.4 * 0.25 + 1.0), (2, 2, 0.5)]
     plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange hashpartitioning") == 1, "only the students' own courses move"
+
+
+def test_clusters_are_read_from_stored_profiles(spark):
+    gb = Gradebook(
+        values_source(spark, "courses", [(1, "a", True, 0, 100), (2, "b", False, 0, 100)]),
+        values_source(spark, "study_groups", []),
+        values_source(spark, "students", [(s, "A", "A", None, []) for s in range(1, 13)]),
+        values_source(spark, "course_grades", [(s, c, 5 * s + c, None) for s in range(1, 13) for c in (1, 2)]),
+    )
+    found = models.student_clusters_by_grades(gb, k=2)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 12 and found.select("cluster").distinct().count() == 2
