@@ -8,6 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from registrar.functions import arrays
 from registrar.operators.blocks import pairs_within
 from registrar.operators.ordered import pin_ranges, position_and_previous
 from registrar.operators.ranking import percent_rank_within, top_k
@@ -117,3 +118,12 @@ def test_joined_sessions_of_parts_equal_those_of_all_events(spark):
     got = joined_sessions(parts[0].unionAll(parts[1]).unionAll(parts[2]), "k", 1800).collect()
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in sessions(events, "k", "ts", 1800, "sid").collect())
     assert sorted(r["n_entries"] for r in got) == [1, 2, 304]
+
+
+def test_enrolments_are_made_distinct_in_tasks_of_bounded_size(spark, monkeypatch):
+    students = spark.range(100).selectExpr("id", "array(1L, 2L, 1L, 9L) AS courses_ids")
+    known = spark.createDataFrame([(1,), (2,)], "id long")
+    monkeypatch.setattr(arrays, "TASK_STUDENTS", 2)
+    found = arrays.valid_enrolments(students, known)
+    assert sorted(map(tuple, found.collect())) == [(c, s, c) for c in (1, 2) for s in range(100)]
+    assert found.rdd.getNumPartitions() >= 50
