@@ -155,16 +155,9 @@ def courses_without_enrolments(gb: Gradebook) -> DataFrame:
 def course_co_enrolment_pairs(gb: Gradebook) -> DataFrame:
     """Students enrolled in both courses of every co-occurring pair.
 
-    A student's set is built in one aggregate (known non-null elements,
-    de-duplicated by ``collect_set``), so enrolment rows are shuffled once.
+    Enrolments are shuffled once, by student, and paired where they lie.
     """
-    known = (
-        enrolment_rows(gb.students)
-        .where(F.col("course_id").isNotNull())
-        .join(_course_ids(gb), "course_id", "left_semi")
-    )
-    sets = known.groupBy("student_id").agg(F.sort_array(F.collect_set("course_id")).alias("s"))
-    return _pair_counts(sets)
+    return co_enrolment_counts(valid_enrolments(gb.students, gb.courses))
 
 
 def co_enrolment_counts(enrolled: DataFrame) -> DataFrame:
