@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.arrays import enrolment_rows, member_rows, valid_enrolments
+from registrar.functions.arrays import TASK_STUDENTS, enrolment_rows, member_rows, valid_enrolments
 from registrar.functions.text import letter_form, normal_name, trimmed_length
 from registrar.operators import integrity
+from registrar.session import tasks_for
 from registrar.sources import schemas
 from registrar.sources.tables import Gradebook
 
@@ -97,22 +98,18 @@ def group_membership_mismatches(gb: Gradebook) -> DataFrame:
 
     'not_listed': a student of an existing group missing from its array.
     'listed_wrongly': an array element naming no student of that group.
-    Both are anti joins on the (student, group) pair.
+    Every (student, group) pair is looked at once, with who names it.
     """
-    listed = member_rows(gb.study_groups).where(F.col("student_id").isNotNull()).distinct()
+    pair = lambda listed: ("student_id", "group_id", F.lit(listed).alias("listed"), F.lit(not listed).alias("actual"))
+    listed = member_rows(gb.study_groups).where(F.col("student_id").isNotNull()).select(*pair(True))
     actual = gb.students.where(F.col("group_id").isNotNull()).select(
-        F.col("id").alias("student_id"), "group_id"
-    )
-    existing = actual.join(
-        gb.study_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi"
-    )
-    not_listed = existing.join(listed, ["student_id", "group_id"], "left_anti").select(
-        "student_id", "group_id", F.lit("not_listed").alias("kind")
-    )
-    wrongly = listed.join(actual, ["student_id", "group_id"], "left_anti").select(
-        "student_id", "group_id", F.lit("listed_wrongly").alias("kind")
-    )
-    return not_listed.unionByName(wrongly).distinct()
+        F.col("id").alias("student_id"), "group_id").select(*pair(False))
+    # Hardly any pair repeats within a file, so none are combined before the shuffle.
+    pairs = listed.unionAll(actual).repartition(tasks_for(gb.students, TASK_STUDENTS), "student_id").groupBy(
+        "student_id", "group_id").agg(F.max("listed").alias("listed"), F.max("actual").alias("actual"))
+    existing = gb.study_groups.select(F.col("id").alias("group_id"), F.lit(True).alias("exists")).distinct()
+    return pairs.where("listed <> actual").join(existing, "group_id", "left").where("listed OR exists").select(
+        "student_id", "group_id", F.when(F.col("listed"), "listed_wrongly").otherwise("not_listed").alias("kind"))
 
 
 def grades_outside_course_bounds(gb: Gradebook) -> DataFrame:

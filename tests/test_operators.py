@@ -13,6 +13,8 @@ from registrar.operators.blocks import pairs_within
 from registrar.operators.ordered import pin_ranges, position_and_previous
 from registrar.operators.ranking import percent_rank_within, top_k
 from registrar.operators.sessions import joined_sessions, sessions
+from registrar.plans import checks
+from registrar.sources.tables import Gradebook, values_source
 
 
 def _events(spark, seed=5):
@@ -127,3 +129,15 @@ def test_enrolments_are_made_distinct_in_tasks_of_bounded_size(spark, monkeypatc
     found = arrays.valid_enrolments(students, known)
     assert sorted(map(tuple, found.collect())) == [(c, s, c) for c in (1, 2) for s in range(100)]
     assert found.rdd.getNumPartitions() >= 50
+
+
+def test_group_members_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    groups = [(1, "one", "1", [*range(99), 500]), (2, "two", "2", None)]
+    gb = Gradebook(
+        values_source(spark, "courses", []), values_source(spark, "study_groups", groups),
+        values_source(spark, "students", [(s, "A", "A", 1 if s else 3, None) for s in range(100)]),
+        values_source(spark, "course_grades", []))
+    monkeypatch.setattr(checks, "TASK_STUDENTS", 2)
+    found = checks.group_membership_mismatches(gb)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, "listed_wrongly"), (99, 1, "not_listed"), (500, 1, "listed_wrongly")]
+    assert found.rdd.getNumPartitions() >= 50
