@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from registrar.functions import arrays
+from registrar.operators import ordered
 from registrar.operators.blocks import pairs_within
 from registrar.operators.ordered import pin_ranges, position_and_previous
 from registrar.operators.ranking import percent_rank_within, top_k
@@ -122,13 +124,25 @@ def test_joined_sessions_of_parts_equal_those_of_all_events(spark):
     assert sorted(r["n_entries"] for r in got) == [1, 2, 304]
 
 
+def _tasks_by_student(df):
+    """Tasks that the plan lays rows out for by student."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return int(re.search(r"hashpartitioning\(student_id\S*, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+
 def test_enrolments_are_made_distinct_in_tasks_of_bounded_size(spark, monkeypatch):
     students = spark.range(100).selectExpr("id", "array(1L, 2L, 1L, 9L) AS courses_ids")
     known = spark.createDataFrame([(1,), (2,)], "id long")
     monkeypatch.setattr(arrays, "TASK_STUDENTS", 2)
     found = arrays.valid_enrolments(students, known)
     assert sorted(map(tuple, found.collect())) == [(c, s, c) for c in (1, 2) for s in range(100)]
-    assert found.rdd.getNumPartitions() >= 50
+    assert _tasks_by_student(found) == 50
+
+
+def test_ranges_of_a_large_table_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 10)
+    rows = spark.range(1000).selectExpr("id % 3 AS k", "id").coalesce(1)
+    assert pin_ranges(rows, ["k"], ["id"]).select("__pid").distinct().count() > 50
 
 
 def test_group_members_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
@@ -140,4 +154,4 @@ def test_group_members_are_compared_in_tasks_of_bounded_size(spark, monkeypatch)
     monkeypatch.setattr(checks, "TASK_STUDENTS", 2)
     found = checks.group_membership_mismatches(gb)
     assert sorted(map(tuple, found.collect())) == [(0, 1, "listed_wrongly"), (99, 1, "not_listed"), (500, 1, "listed_wrongly")]
-    assert found.rdd.getNumPartitions() >= 50
+    assert _tasks_by_student(found) == 50
