@@ -1,11 +1,10 @@
-"""Greedy graph colouring in parallel.
+"""Greedy graph colouring, block by block.
 
 Nodes are numbered in the order in which a greedy pass would colour them, and
 each takes the least colour that no earlier neighbour has.  That gives every
-node a neighbour in each lower colour.  A node only waits for its earlier
-neighbours, so all blocks of consecutive nodes are worked on at once: in every
-round a task colours those nodes of its block whose earlier neighbours in other
-blocks have their colours, one after the other.
+node a neighbour in each lower colour.  Blocks of consecutive nodes take their
+turns.  Edges are stored by the block of their later node, so each is read once,
+in the turn that needs it.
 """
 
 from __future__ import annotations
@@ -15,23 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.operators.keys import dense_ids
-from registrar.session import checkpoint_root
+from registrar.session import scratch_path
 
 #: Nodes in a block.  A block's own edges, at most half its square, meet in one task.
-BLOCK = 2048
+BLOCK = 4096
+#: Tasks that store the edges of a block.
+BLOCK_TASKS = 4
 
 
 def _colour_block(nodes: pd.DataFrame) -> pd.DataFrame:
-    """Colour a block's nodes in order, as far as their neighbours allow.
+    """Colour all nodes of a block in order.
 
-    ``free`` has the least colours that no neighbour of another block has: one
+    ``free`` has the least colours that no neighbour of an earlier block has: one
     more than there are neighbours in this block, so one always remains.
     """
     colours: dict[int, int] = {}
-    for node, waits, free, inside in zip(nodes["node"], nodes["waits"], nodes["free"], nodes["inside"]):
-        if not waits and all(n in colours for n in inside):
-            taken = {colours[n] for n in inside}
-            colours[node] = next(c for c in free if c not in taken)
+    for node, free, inside in zip(nodes["node"], nodes["free"], nodes["inside"]):
+        taken = {colours[n] for n in inside}
+        colours[node] = next(c for c in free if c not in taken)
     return pd.DataFrame({"node": list(colours), "colour": list(colours.values())}, dtype="int64")
 
 
@@ -42,43 +42,29 @@ def greedy_colours(nodes: DataFrame, edges: DataFrame, order: list[str], block:
     in which nodes take their colours.  ``edges`` names two different nodes in
     ``a`` and ``b``, each pair once.
     """
-    checkpoint_root(nodes.sparkSession)
+    spark = nodes.sparkSession
+    path = scratch_path(spark, "colours")
     nodes = dense_ids(nodes, order, id_col="node", start=0).checkpoint()
+    blocks = -(-nodes.count() // block)
     number = nodes.select("id", "node")
     both = edges.join(number.toDF("a", "node_a"), "a").join(number.toDF("b", "node_b"), "b")
     earlier = both.select(F.greatest("node_a", "node_b").alias("node"), F.least("node_a", "node_b").alias("earlier"))
-    of_block = lambda c: F.floor(F.col(c) / block)
-    # Neighbours in a block never change, so they are listed once.
-    same = of_block("node") == of_block("earlier")
-    earlier = earlier.withColumn("same", same).checkpoint()
-    inside = earlier.where("same").groupBy("node").agg(F.collect_list("earlier").alias("inside"))
+    earlier.withColumn("block", F.floor(F.col("node") / block)).repartition(
+        max(1, blocks) * BLOCK_TASKS, "block", F.col("node") % BLOCK_TASKS).write.partitionBy("block").parquet(f"{path}/edges")
+    stored = spark.read.schema("node long, earlier long, block long").parquet(f"{path}/edges")
+    nodes.select("node", F.col("node").alias("colour")).limit(0).write.parquet(f"{path}/colours")
     none = F.array().cast("array<bigint>")
-    open_nodes = nodes.select("node").join(inside, "node", "left").select(
-        "node", F.coalesce("inside", none).alias("inside")).checkpoint()
-    outside = earlier.where("NOT same").select("node", "earlier")
-    coloured = None
-    while True:
-        if coloured is None:
-            seen = outside.withColumn("colour", F.lit(None).cast("bigint"))
-        else:
-            seen = outside.join(open_nodes.select("node"), "node", "left_semi").join(
-                coloured.toDF("earlier", "colour"), "earlier", "left")
-        seen = seen.groupBy("node").agg(F.max(F.col("colour").isNull()).alias("waits"), F.collect_set("colour").alias("taken"))
-        ready = open_nodes.join(seen, "node", "left").select(
-            "node", "inside", F.coalesce("waits", F.lit(False)).alias("waits"), F.coalesce("taken", none).alias("taken"))
+    for turn in range(blocks):
+        coloured = spark.read.schema("node long, colour long").parquet(f"{path}/colours")
+        near = stored.where(F.col("block") == turn).join(coloured.toDF("earlier", "colour"), "earlier", "left")
+        near = near.groupBy("node").agg(
+            F.collect_set("colour").alias("taken"),
+            F.collect_list(F.when(F.col("colour").isNull(), F.col("earlier"))).alias("inside"))
+        own = nodes.select("node").where(F.col("node").between(turn * block, (turn + 1) * block - 1)).join(near, "node", "left").select(
+            "node", F.coalesce("taken", none).alias("taken"), F.coalesce("inside", none).alias("inside"))
         enough = F.size("inside") + 1
         colours = F.sequence(F.lit(1).cast("bigint"), (F.size("taken") + enough).cast("bigint"))
-        ready = ready.withColumn("free", F.slice(F.array_except(colours, "taken"), 1, enough)).drop("taken")
-        # Nodes of the block that have their colour count as taken by it.
-        if coloured is not None:
-            known = open_nodes.select("node", F.explode("inside").alias("earlier")).join(coloured.toDF("earlier", "colour"), "earlier")
-            known = known.groupBy("node").agg(F.collect_set("colour").alias("done"), F.collect_set("earlier").alias("settled"))
-            ready = ready.join(known, "node", "left").select(
-                "node", "waits", F.array_except("free", F.coalesce("done", none)).alias("free"),
-                F.array_except("inside", F.coalesce("settled", none)).alias("inside"))
-        new = ready.groupBy(of_block("node").alias("block")).applyInPandas(
-            lambda rows: _colour_block(rows.sort_values("node")), "node long, colour long").checkpoint()
-        coloured = new if coloured is None else coloured.unionAll(new).checkpoint()
-        open_nodes = open_nodes.join(new.select("node"), "node", "left_anti").checkpoint()
-        if open_nodes.isEmpty():
-            return nodes.join(coloured, "node").drop("node")
+        own.select("node", "inside", F.slice(F.array_except(colours, "taken"), 1, enough).alias("free")).groupBy(
+            F.floor(F.col("node") / block)).applyInPandas(lambda rows: _colour_block(rows.sort_values("node")), "node long, colour long").write.mode(
+            "append").parquet(f"{path}/colours")
+    return nodes.join(spark.read.schema("node long, colour long").parquet(f"{path}/colours"), "node").drop("node")

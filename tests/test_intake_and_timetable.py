@@ -68,6 +68,14 @@ def test_colours_keep_both_laws(spark, share, block):
     assert_right_slots(slots, edges)
 
 
+def test_colouring_reads_each_edge_in_one_turn_only(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("registrar.operators.colouring.scratch_path", lambda spark, label: f"{tmp_path}/{label}")
+    edges = [(a, b) for a, b in combinations(range(40), 2) if (a * b) % 3 == 1]
+    greedy_colours(spark.range(40), spark.createDataFrame(edges, "a long, b long"), ["id"], 8)
+    stored = spark.read.parquet(f"{tmp_path}/colours/edges").collect()
+    assert sorted((r.earlier, r.node, r.block) for r in stored) == sorted((a, b, b // 8) for a, b in edges)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_timetable_keeps_both_laws(spark, data_root, scale):
     gb = Gradebook.read(spark, f"{data_root}/{scale}")
