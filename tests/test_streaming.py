@@ -47,6 +47,18 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_grades_are_seeded_in_place_and_bad_entries_stored_once(spark, data_root, feed_parts, out_dir):
+    gb = Gradebook.read(spark, f"{data_root}/sf0.01")
+    merge = streams.GradeMerge(gb, out_dir)
+    merge.initialise()
+    assert not [f for f in os.listdir(merge.store) if f.startswith("bucket=")]
+    feed = spark.read.parquet(feed_parts[0])
+    merge.apply_batch(feed.unionAll(feed), 0)
+    assert_same_bag(rows(merge.grades()), rows(submissions.upsert_grade_submissions(feed, gb)))
+    stored = spark.read.parquet(merge.quarantine_path).select("submission_id", "student_id", "course_id", "reason")
+    assert_same_bag(rows(stored), rows(submissions.quarantine_grade_submissions(feed, gb)))
+
+
 def test_merge_survives_restart_and_matches_batch(spark, data_root, feed_parts, out_dir):
     root = f"{data_root}/sf0.01"
     gb = Gradebook.read(spark, root)
