@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from registrar.functions.text import cut_to_limit, trimmed_length
 from registrar.operators.claims import refused_claims
-from registrar.session import checkpoint_root
+from registrar.session import checkpoint_root, tasks_for
 from registrar.sources import schemas
 from registrar.sources.releases import publish, releases
 from registrar.sources.tables import table_path
 
 DECISIONS = "table_name string, batch_id long, n_rows long, accepted boolean, rules array<string>"
 
+#: Rows whose values one task compares.  Keys compress so well that tasks cut by
+#: the size of what they read would hold far more.
+TASK_ROWS = 200_000
+
 #: Values that may occur only once in a table, besides its primary key.
 UNIQUE = {"courses": {schemas.UNIQUE_COURSE_NAME: ("name",)}}
 
@@ -34,7 +38,12 @@ def stored_rows(spark: SparkSession, store: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _broken_rules(rows: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def _by_value(rows: DataFrame, columns: tuple[str, ...], tasks: int) -> DataFrame:
+    """The rows with all of ``columns``, equal values in the same task."""
+    return rows.dropna(subset=list(columns)).repartition(tasks, *columns)
+
+
+def _broken_rules(rows: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame], tasks: int) -> DataFrame:
     """(batch_id, rule) of all rules that each batch breaks by itself or
     against the stored rows."""
     key = schemas.PRIMARY_KEYS[table]
@@ -50,19 +59,20 @@ def _broken_rules(rows: DataFrame, table: str, stored: DataFrame, parents: dict[
         orphans = rows.where(F.col(column).isNotNull()).join(parent.select(F.col("id").alias(column)), column, "left_anti")
         found.append(orphans.select("batch_id", F.lit("foreign_key").alias("rule")))
     for rule, columns in {"primary_key": key, **UNIQUE.get(table, {})}.items():
-        whole = rows.dropna(subset=list(columns))
+        whole = _by_value(rows, columns, tasks)
         repeated = whole.groupBy("batch_id", *columns).count().where("count > 1")
         taken = whole.join(stored.select(*columns), list(columns), "left_semi")
         found += [df.select("batch_id", F.lit(rule).alias("rule")) for df in (repeated, taken)]
     return reduce(DataFrame.unionAll, found).distinct()
 
 
-def _contested(rows: DataFrame, table: str) -> DataFrame:
+def _contested(rows: DataFrame, table: str, tasks: int) -> DataFrame:
     """What batches ask for that others ask for too: (batch, value)."""
     found = []
     for rule, columns in {"primary_key": schemas.PRIMARY_KEYS[table], **UNIQUE.get(table, {})}.items():
-        several = rows.groupBy(*columns).agg(F.min("batch_id").alias("a"), F.max("batch_id").alias("b")).where("a < b")
-        claims = rows.join(several.select(*columns), list(columns), "left_semi")
+        whole = _by_value(rows, columns, tasks)
+        several = whole.groupBy(*columns).agg(F.min("batch_id").alias("a"), F.max("batch_id").alias("b")).where("a < b")
+        claims = whole.join(several.select(*columns), list(columns), "left_semi")
         found.append(claims.select(F.col("batch_id").alias("batch"), F.struct(
             F.lit(rule).alias("rule"), F.to_json(F.struct(*columns)).alias("key")).alias("value")))
     return reduce(DataFrame.unionAll, found)
@@ -74,9 +84,10 @@ def decided_batches(rows: DataFrame, table: str, stored: DataFrame, parents: dic
     Batches follow each other by ascending ``batch_id``; what rejected ones hold
     doesn't stand in the way of later ones.
     """
-    broken = _broken_rules(rows, table, stored, parents).checkpoint()
+    tasks = tasks_for(rows, TASK_ROWS)
+    broken = _broken_rules(rows, table, stored, parents, tasks).checkpoint()
     sound = rows.join(broken.select("batch_id").distinct(), "batch_id", "left_anti")
-    refused = refused_claims(_contested(sound, table)).select(F.col("batch").alias("batch_id"), F.col("value.rule").alias("rule"))
+    refused = refused_claims(_contested(sound, table, tasks)).select(F.col("batch").alias("batch_id"), F.col("value.rule").alias("rule"))
     rules = broken.unionAll(refused).groupBy("batch_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     sizes = rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
     return sizes.join(rules, "batch_id", "left").select(

@@ -17,6 +17,8 @@ from registrar.operators.ranking import percent_rank_within, top_k
 from registrar.operators.sessions import joined_sessions, sessions
 from registrar.plans import checks
 from registrar.sources.tables import Gradebook, values_source
+from registrar.plans.batches import _by_value
+from registrar.session import tasks_for
 
 
 def _events(spark, seed=5):
@@ -155,3 +157,10 @@ def test_group_members_are_compared_in_tasks_of_bounded_size(spark, monkeypatch)
     found = checks.group_membership_mismatches(gb)
     assert sorted(map(tuple, found.collect())) == [(0, 1, "listed_wrongly"), (99, 1, "not_listed"), (500, 1, "listed_wrongly")]
     assert _tasks_by_student(found) == 50
+
+
+def test_values_of_many_rows_are_compared_in_tasks_of_bounded_size(spark):
+    rows = spark.range(5000).selectExpr("id AS student_id", "IF(id < 4900, 1, NULL) AS course_id")
+    placed = _by_value(rows, ("student_id", "course_id"), tasks_for(rows, 100))
+    tasks = [r[0] for r in placed.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(tasks) == 4900 and max(tasks) < 300
