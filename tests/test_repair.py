@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from registrar.operators.claims import refused_claims
 from registrar.plans import reports
 from registrar.plans.batches import append_gradebook_batches, stored_rows
-from registrar.plans.repair import load_valid_gradebook, merge_repeated_courses, store_normalised_gradebook
+from registrar.plans.repair import judged_rows, load_valid_gradebook, merge_repeated_courses, store_normalised_gradebook
 from registrar.sources.releases import latest, publish, releases
 from registrar.sources.schemas import SCHEMAS
 from registrar.sources.tables import Gradebook, table_path, values_source
@@ -33,6 +33,17 @@ def test_a_rejected_group_takes_students_and_grades_along(spark, out_dir):
     assert rows(whole) == sorted([(*s, "foreign_key") for s in STUDENTS[:2]], key=repr)
 
 
+def test_grade_rows_move_once_to_be_judged(spark):
+    gb = seed_gradebook(spark, students=STUDENTS + [STUDENTS[0]], grades=GRADES + [GRADES[0], (2, 2, 1, "F")])
+    people = judged_rows(gb.students, "students", {"study_groups": gb.study_groups})
+    assert rows(people.select("id", "rule")) == sorted([(1, "primary_key"), (1, "primary_key"), (2, None), (3, None)], key=repr)
+    judged = judged_rows(gb.course_grades, "course_grades", {"students": gb.students.dropDuplicates(["id"]).checkpoint(), "courses": gb.courses})
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(student_id") == 1
+    assert rows(judged.select("student_id", "course_id", "rule")) == sorted(
+        [(s, c, "primary_key" if (s, c) == (2, 2) else None) for s, c, *_ in GRADES + [(2, 2)]], key=repr)
+
+
 def test_merged_courses_leave_unique_names_and_every_grade(spark, out_dir):
     courses = COURSES + [(4, "Math", False, 0, 50), (5, None, True, 0, 9), (6, None, True, 0, 9)]
     students = [(1, "John", "Doe", 1, [4, None, 1, 77]), (2, "Jane", "Smith", 1, None), (3, "Alice", "Johnson", 2, [2])]
